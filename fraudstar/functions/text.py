@@ -65,3 +65,18 @@ def with_group_label(df: DataFrame, col: str, label: str) -> DataFrame:
     spellings = df.select(col).where(F.col(col).isNotNull()).distinct()
     labels = spellings.withColumn(label, F.min(col).over(Window.partitionBy(text_key(col))))
     return df.join(labels, col, "left")
+
+
+def with_group_labels(df: DataFrame, cols: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """Add, for the tuple ``cols`` compared under the collation, each column's smallest
+    spelling within its group as ``labels``.  NULL parts match NULL (a NULL part is a value of
+    its own).  Only distinct spelling tuples are compared under the collation; the labels are
+    joined back on the exact spellings.
+    """
+    cols, labels = list(cols), list(labels)
+    tmp = [f"__spelling_{i}" for i in range(len(cols))]
+    spellings = df.select(*[F.col(c).alias(t) for c, t in zip(cols, tmp)]).distinct()
+    w = Window.partitionBy(*[text_key(t) for t in tmp])
+    mapping = spellings.select(*tmp, *[F.min(t).over(w).alias(lab) for t, lab in zip(tmp, labels)])
+    cond = [df[c].eqNullSafe(mapping[t]) for c, t in zip(cols, tmp)]
+    return df.join(mapping, cond, "left").drop(*tmp)

@@ -59,7 +59,11 @@ MANIFEST = T.StructType([
 
 
 class TableSet:
-    """A set of Parquet tables under ``path`` that is replaced as a whole."""
+    """A set of Parquet tables under ``path`` that is replaced as a whole.
+
+    A version folder holds ``<name>.parquet`` tables, so it can be handed to any job that
+    reads tables from a root folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -70,29 +74,45 @@ class TableSet:
         return f"{self.path}/_manifest"
 
     def version(self) -> int | None:
+        """The newest published version, or None before the first publish."""
         if not exists(self.spark, self.manifest_path):
             return None
-        row = self.spark.read.schema(MANIFEST).parquet(self.manifest_path).agg(F.max("version")).first()
-        return row[0]
+        return self.spark.read.schema(MANIFEST).parquet(self.manifest_path).agg(F.max("version")).first()[0]
 
-    def table_path(self, name: str, version: int | None = None) -> str:
+    def root(self, version: int | None = None) -> str:
+        """The folder of ``version`` (default: the newest published one)."""
         v = self.version() if version is None else version
         if v is None:
-            raise FileNotFoundError(f"no committed version under {self.path}")
-        return f"{self.path}/version-{v:06d}/{name}"
+            raise FileNotFoundError(f"no published version under {self.path}")
+        return f"{self.path}/version-{v:06d}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        return self.spark.read.parquet(f"{self.root()}/{name}.parquet")
+
+    def begin(self) -> int:
+        """The number of the next version; its folder is invisible to readers until published.
+        A run that stopped before publishing is simply overwritten by the next attempt."""
+        return (self.version() or 0) + 1
+
+    def write(self, version: int, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write table ``name`` into ``version`` and return it as read back."""
+        path = f"{self.root(version)}/{name}.parquet"
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def publish(self, version: int, names: list[str]) -> None:
+        """Make ``version`` the current set with one manifest row."""
+        row = [(version, sorted(names), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        self.spark.createDataFrame(row, MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def commit(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> int:
-        """Write every table into a new version, then publish it with one manifest row."""
+        """Write every table into a new version, then publish it."""
         partition_by = partition_by or {}
-        v = (self.version() or 0) + 1
+        v = self.begin()
         for name, df in tables.items():
-            writer = df.write.mode("overwrite")
-            if name in partition_by:
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(self.table_path(name, v))
-        row = [(v, sorted(tables), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
+            self.write(v, name, df, partition_by.get(name))
+        self.publish(v, list(tables))
         return v

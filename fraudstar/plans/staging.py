@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudstar.functions.calendar import parse_trans_time
+from fraudstar.functions.geo import haversine_km
+from fraudstar.functions.measures import rate_pct
 from fraudstar.functions.text import text_key, with_group_label, with_group_labels
 from fraudstar.operators.latest import latest_versions
 from fraudstar.sources.storage import TableSet
@@ -220,3 +222,23 @@ def cardholder_address_history(spark: SparkSession, root: str) -> DataFrame:
         "last_seen",
         F.col("lines").cast("bigint").alias("lines"),
     )
+
+
+# Width of the distance bands, in km.
+DISTANCE_BAND_KM = 10
+
+
+def customer_merchant_distance_bands(spark: SparkSession, root: str, band_km: int = DISTANCE_BAND_KM) -> DataFrame:
+    """Fraud rate by great-circle distance between cardholder home and transaction location."""
+    raw = read_raw(spark, root).where(
+        F.col("lat").isNotNull() & F.col("lng").isNotNull() & F.col("merch_lat").isNotNull() & F.col("merch_lng").isNotNull()
+    )
+    km = haversine_km(F.col("lat"), F.col("lng"), F.col("merch_lat"), F.col("merch_lng"))
+    band = (F.floor(km / band_km) * band_km).cast("int").alias("band_km")
+    agg = raw.groupBy(band).agg(F.count(F.lit(1)).alias("lines"), F.sum(_is_fraud()).alias("fraud_lines"))
+    return agg.select(
+        "band_km",
+        F.col("lines").cast("bigint").alias("lines"),
+        F.col("fraud_lines").cast("bigint").alias("fraud_lines"),
+        rate_pct("fraud_lines", "lines").alias("fraud_rate_pct"),
+    ).orderBy("band_km")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from fraudstar.functions.calendar import calendar_columns, parse_trans_time, parse_ymd
 from fraudstar.functions.text import text_key
-from fraudstar.operators.keys import hashed_ids
+from fraudstar.operators.keys import hashed_ids, ordered_keys
 from fraudstar.sources.storage import work_dir
 from fraudstar.sources.tables import read_raw
 
@@ -214,3 +214,10 @@ def fact_left_out(lines: DataFrame) -> DataFrame:
         .when(parse_trans_time("trans_datetime").isNull(), "no_valid_time")
     )
     return lines.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("lines")).where(F.col("reason").isNotNull())
+
+
+def surrogate_key_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Keys 1, 2, 3 ... for the distinct transaction numbers in code-point order, numbered
+    per order-preserving prefix bucket so that no single task sees all of them."""
+    numbers = read_raw(spark, root).select("trans_num").where(F.col("trans_num").isNotNull()).distinct()
+    return ordered_keys(numbers, "trans_num", "key_id")

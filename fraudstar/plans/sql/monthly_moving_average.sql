@@ -4,7 +4,7 @@ WITH m AS (
 w AS (
   SELECT *, sum(revenue) OVER r AS rs, count(revenue) OVER r AS rn,
             sum(fraud_count) OVER r AS fs, count(fraud_count) OVER r AS fn
-  FROM m WINDOW r AS (ORDER BY year, month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+  FROM m WINDOW r AS (ORDER BY year NULLS FIRST, month NULLS FIRST ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
 SELECT year, month, revenue,
        CAST(sign(rs) * ((2 * abs(CAST(rs * 100 AS HUGEINT)) + rn) // (2 * rn)) / 100.0 AS DECIMAL(20,2)) AS revenue_ma,
        fraud_count,

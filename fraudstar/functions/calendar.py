@@ -3,8 +3,7 @@
 Delivered transaction times are ``y-M-d H:m:s`` text: a four-digit year, the other fields one or
 two digits, one space, and a real calendar date.  Anything else (``T`` separators, 29 February in
 a common year, hour 24) is invalid and parses to NULL.  Times carry no zone, so they become
-``timestamp_ntz`` values built from their fields: no session time zone or daylight-saving rule
-can move them.
+``timestamp_ntz`` values: no session time zone or daylight-saving rule can move them.
 """
 
 from __future__ import annotations
@@ -24,22 +23,20 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_trans_time(text: str | Column) -> Column:
-    """``y-M-d H:m:s`` text as ``timestamp_ntz``; NULL when NULL or invalid."""
+    """``y-M-d H:m:s`` text as ``timestamp_ntz``; NULL when NULL or invalid.
+
+    The shape check enforces the pattern (four-digit year, one- or two-digit fields, one
+    space); Spark's string-to-``timestamp_ntz`` cast then checks the calendar (no 29 February
+    in a common year, no hour 24, no second 60) and involves no time zone.
+    """
     t = _col(text)
-    parts = F.split(t, "[- :]")
-    y, mo, d, h, mi, s = (parts.getItem(i).try_cast("int") for i in range(6))
-    valid = t.rlike(TRANS_TIME_SHAPE)
-    in_range = (h <= 23) & (mi <= 59) & (s <= 59)
-    return F.when(valid, F.when(in_range, F.try_make_timestamp_ntz(y, mo, d, h, mi, s)))
+    return F.when(t.rlike(TRANS_TIME_SHAPE), t.try_cast("timestamp_ntz"))
 
 
 def parse_ymd(text: str | Column) -> Column:
     """``y-M-d`` text as a date; NULL when NULL or not a real calendar date."""
     t = _col(text)
-    parts = F.split(t, "-")
-    y, mo, d = (parts.getItem(i).try_cast("int") for i in range(3))
-    stamp = F.try_make_timestamp_ntz(y, mo, d, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(t.rlike(DATE_SHAPE), F.to_date(stamp))
+    return F.when(t.rlike(DATE_SHAPE), t.try_cast("date"))
 
 
 def weekday_name(ts: str | Column) -> Column:

@@ -1,7 +1,8 @@
 """Cheap approximate summaries for the whole history.
 
 - Distinct active cards per month: HyperLogLog++ (``approx_count_distinct``), a mergeable sketch
-  of fixed size per group, at 1% relative standard deviation.
+  of fixed size per group, at 1% relative standard deviation, so the 5% bound is five standard
+  deviations even for months with millions of cards.
 - Amount quantiles per category: Greenwald-Khanna (``percentile_approx``) with a rank error of
   1/10000 of the group, far inside the one percent the dashboard needs.
 - Heavy-hitter merchants: lines per merchant spelling are counted with map-side combining and

@@ -15,8 +15,8 @@ Plans:
 - The date id is the time's digits ``yyyyMMddHHmmss``: unique, positive, and computable from a
   line directly, so the fact never joins the date dimension (which grows with the data).
 - The fact joins the merchant map, which is bounded by the fixed merchant dimension, by
-  broadcast, and the customer map on exact spellings; ids are numbered in hash buckets so no
-  task receives a skewed share.
+  broadcast, and the customer map on exact spellings.  Dimension ids are numbered in hash
+  buckets so no task receives a skewed share; fact ids come from the input splits.
 """
 
 from __future__ import annotations
@@ -131,8 +131,13 @@ def _id_map(spellings: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]],
 
 
 def fact_table(lines: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Facts for ``lines`` against the given customer and merchant dimensions."""
-    loadable = fact_lines(lines)
+    """Facts for ``lines`` against the given customer and merchant dimensions.
+
+    ``transaction_id`` is taken from each line's position in its input split, before any
+    shuffle: unique, positive, the same when a lost task is recomputed or the same files are
+    loaded again, and it costs no extra pass over the fact.
+    """
+    loadable = fact_lines(lines.withColumn("transaction_id", F.monotonically_increasing_id() + 1))
     cust_map = _id_map(
         loadable.select(*CARDHOLDER_KEY).distinct(), customers,
         [(c, c) for c in CARDHOLDER_KEY], "customer_id",
@@ -141,14 +146,13 @@ def fact_table(lines: DataFrame, customers: DataFrame, merchants: DataFrame) ->
         loadable.select(*MERCHANT_KEY).distinct(), merchants,
         [("merchant", "merchant_name"), ("category", "category")], "merchant_id",
     )
+    # The merchant map is bounded by the fixed merchant dimension, so it is broadcast.
     joined = loadable.join(cust_map, CARDHOLDER_KEY).join(F.broadcast(merch_map), MERCHANT_KEY)
-    facts = joined.select(
-        "customer_id", "merchant_id", date_key("__t").alias("date_id"),
+    return joined.select(
+        "transaction_id", "customer_id", "merchant_id", date_key("__t").alias("date_id"),
         F.col("amt").cast("decimal(10,2)").alias("amount"), "trans_num",
-        F.col("is_fraud").cast("int").alias("is_fraud"), "src_file", "row_idx",
+        F.col("is_fraud").cast("int").alias("is_fraud"),
     )
-    numbered = hashed_ids(facts, ["trans_num", "src_file", "row_idx"], "transaction_id")
-    return numbered.select(*FACT_COLUMNS)
 
 
 @dataclass(frozen=True)

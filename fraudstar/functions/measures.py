@@ -49,6 +49,9 @@ MAX_AMOUNT = Measure("max_amount", lambda: F.max("amount"), F.max)
 MIN_AMOUNT = Measure("min_amount", lambda: F.min("amount"), F.min)
 AMOUNT_SQUARES = Measure("amount_squares", lambda: F.sum(F.col("amount") * F.col("amount")), F.sum)
 
+# Every measure above; a shared per-key aggregate carries all of them.
+STANDARD_MEASURES = [TXN_COUNT, REVENUE, AMOUNT_COUNT, FRAUD_COUNT, FRAUD_LOSS, MAX_AMOUNT, MIN_AMOUNT, AMOUNT_SQUARES]
+
 
 def partials(measures: Sequence[Measure]) -> list[Column]:
     return [m.partial() for m in measures]

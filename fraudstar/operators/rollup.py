@@ -36,6 +36,18 @@ def summarize_through(
     compared under the warehouse collation, ``exact`` as they are.
     """
     per_key = facts.where(F.col(key).isNotNull()).groupBy(key).agg(*partials(measures))
+    return summarize_per_key(per_key, key, dim, measures, texts, exact)
+
+
+def summarize_per_key(
+    per_key: DataFrame,
+    key: str,
+    dim: DataFrame,
+    measures: Sequence[Measure],
+    texts: Sequence[str] = (),
+    exact: Sequence[str] = (),
+) -> DataFrame:
+    """As ``summarize_through``, from facts already aggregated per ``key``."""
     joined = per_key.join(dim.select(key, *texts, *exact), key)
     return group_texts(joined, texts, exact, merges(measures), merges(measures))
 

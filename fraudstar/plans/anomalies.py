@@ -44,9 +44,7 @@ def merchant_categories(star: Star) -> DataFrame:
 
 
 def _per_category(star: Star, measures) -> DataFrame:
-    per_merchant = (
-        star.fact.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(*partials(measures))
-    )
+    per_merchant = star.per_key("merchant_id", measures)
     return per_merchant.join(merchant_categories(star), "merchant_id").groupBy("category").agg(*merges(measures))
 
 

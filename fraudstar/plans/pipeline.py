@@ -26,7 +26,7 @@ from fraudstar.plans.warehouse import (
     with_month,
 )
 from fraudstar.sources.storage import TableSet, work_dir
-from fraudstar.sources.tables import read_raw
+from fraudstar.sources.tables import read_raw, shared_star
 
 STAR_TABLES = ["dim_customer", "dim_merchant", "dim_date", "fact_transactions"]
 
@@ -98,12 +98,16 @@ def dashboard_reports(as_of: str | dt.date | None = None) -> dict:
 
 def publish_dashboard(spark: SparkSession, star_root: str, target: str, as_of=None) -> DataFrame:
     """Write every dashboard table from the star schema at ``star_root`` as a new version of
-    the table set at ``target``, published together; returns row counts per table."""
+    the table set at ``target``, published together; returns row counts per table.
+
+    The reports share one aggregate of the fact per foreign key, so the fact is read three
+    times in all rather than once per report."""
     tables = TableSet(spark, target)
     v = tables.begin()
     counts = {}
-    for name, report in dashboard_reports(as_of).items():
-        counts[name] = tables.write(v, name, report(spark, star_root)).count()
+    with shared_star(spark, star_root):
+        for name, report in dashboard_reports(as_of).items():
+            counts[name] = tables.write(v, name, report(spark, star_root)).count()
     tables.publish(v, list(counts))
     return _counts(spark, counts)
 

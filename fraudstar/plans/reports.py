@@ -28,7 +28,7 @@ from fraudstar.functions.measures import (
     partials,
 )
 from fraudstar.functions.text import group_texts
-from fraudstar.operators.rollup import summarize, summarize_through
+from fraudstar.operators.rollup import summarize, summarize_per_key
 from fraudstar.sources.tables import Star, open_star
 
 # Amount bands; the first matching band wins, so 10 and 50 fall in band 2, 100 in band 3 and
@@ -88,7 +88,8 @@ def _finish(df: DataFrame, groups: Sequence[str | Column], columns: Sequence[str
 def by_merchant(star: Star, columns: Sequence[str], texts=("category",), exact=()) -> DataFrame:
     """Report columns per merchant attribute group."""
     dim = star.merchant.select("merchant_id", *texts, *exact)
-    agg = summarize_through(star.fact, "merchant_id", dim, measures_for(columns), texts, exact)
+    measures = measures_for(columns)
+    agg = summarize_per_key(star.per_key("merchant_id", measures), "merchant_id", dim, measures, texts, exact)
     return _finish(agg, [*texts, *exact], columns)
 
 
@@ -108,14 +109,16 @@ def date_dim(star: Star) -> DataFrame:
 
 def by_date(star: Star, columns: Sequence[str], exact: Sequence[str]) -> DataFrame:
     """Report columns per calendar group of the matched date row."""
-    agg = summarize_through(star.fact, "date_id", date_dim(star), measures_for(columns), (), exact)
+    measures = measures_for(columns)
+    agg = summarize_per_key(star.per_key("date_id", measures), "date_id", date_dim(star), measures, (), exact)
     return _finish(agg, list(exact), columns)
 
 
 def by_customer(star: Star, columns: Sequence[str], texts=(), exact=(), dim=None) -> DataFrame:
     """Report columns per cardholder attribute group."""
     dim = star.customer if dim is None else dim
-    agg = summarize_through(star.fact, "customer_id", dim, measures_for(columns), texts, exact)
+    measures = measures_for(columns)
+    agg = summarize_per_key(star.per_key("customer_id", measures), "customer_id", dim, measures, texts, exact)
     return _finish(agg, [*texts, *exact], columns)
 
 
@@ -150,7 +153,7 @@ def category_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def _top_merchants(star: Star, columns: Sequence[str], by: str, n: int) -> DataFrame:
     measures = measures_for(columns)
-    per_merchant = star.fact.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(*partials(measures))
+    per_merchant = star.per_key("merchant_id", measures)
     named = per_merchant.join(star.merchant.select("merchant_id", "merchant_name", "category"), "merchant_id")
     out = named.select("merchant_id", "merchant_name", "category", *kpi_columns(columns))
     return out.orderBy(F.desc_nulls_last(by), "merchant_id").limit(n).drop("merchant_id")
@@ -266,11 +269,7 @@ def top_customers_by_revenue(spark: SparkSession, root: str, n: int = 10) -> Dat
     """The n customers (customer ids) with the highest revenue; namesakes stay separate."""
     star = open_star(spark, root)
     columns = ["txn_count", "revenue", "fraud_count"]
-    per_customer = (
-        star.fact.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(*partials(measures_for(columns)))
-    )
+    per_customer = star.per_key("customer_id", measures_for(columns))
     shown = ["first_name", "last_name", "gender", "job", "city", "state"]
     named = per_customer.join(star.customer.select("customer_id", *shown), "customer_id")
     out = named.select("customer_id", *shown, *kpi_columns(columns))
@@ -281,11 +280,7 @@ def customer_fraud_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per customer id: transactions, revenue, fraud count and fraud loss."""
     star = open_star(spark, root)
     columns = ["txn_count", "revenue", "fraud_count", "fraud_loss"]
-    per_customer = (
-        star.fact.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(*partials(measures_for(columns)))
-    )
+    per_customer = star.per_key("customer_id", measures_for(columns))
     named = per_customer.join(star.customer.select("customer_id", "first_name", "last_name"), "customer_id")
     return named.select("customer_id", "first_name", "last_name", *kpi_columns(columns))
 

@@ -18,17 +18,16 @@ from fraudstar.functions.measures import (
     REVENUE,
     count,
     money,
-    partials,
     share_pct,
 )
-from fraudstar.operators.rollup import summarize_through
+from fraudstar.operators.rollup import summarize_per_key
 from fraudstar.plans.reports import by_merchant, date_dim
 from fraudstar.sources.tables import open_star
 
 
 def _monthly(spark: SparkSession, root: str, measures) -> DataFrame:
     star = open_star(spark, root)
-    return summarize_through(star.fact, "date_id", date_dim(star), measures, (), ["year", "month"])
+    return summarize_per_key(star.per_key("date_id", measures), "date_id", date_dim(star), measures, (), ["year", "month"])
 
 
 def monthly_moving_average(spark: SparkSession, root: str, months: int = 3) -> DataFrame:
@@ -96,9 +95,7 @@ def fraud_loss_pareto_merchants(spark: SparkSession, root: str) -> DataFrame:
     """Merchants by descending fraud loss with cumulative loss and cumulative share."""
     star = open_star(spark, root)
     per_merchant = (
-        star.fact.where(F.col("merchant_id").isNotNull())
-        .groupBy("merchant_id")
-        .agg(*partials([FRAUD_LOSS]))
+        star.per_key("merchant_id", [FRAUD_LOSS])
         .join(star.merchant.select("merchant_id"), "merchant_id")
         .where(F.col("fraud_loss") > 0)
         .select("merchant_id", money("fraud_loss").alias("fraud_loss"))

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import contextlib
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fraudstar.functions.measures import STANDARD_MEASURES, Measure, partials
+from fraudstar.sources.storage import checkpoint_root
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,20 +27,59 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "card_txn_raw")
 
 
+FACT_KEYS = ("merchant_id", "customer_id", "date_id")
+
+
 @dataclass(frozen=True)
 class Star:
-    """The four warehouse tables, read lazily."""
+    """The four warehouse tables, read lazily, and optionally shared per-key aggregates."""
 
     fact: DataFrame
     customer: DataFrame
     merchant: DataFrame
     date: DataFrame
+    cubes: dict[str, DataFrame] = field(default_factory=dict)
+
+    def per_key(self, key: str, measures: Sequence[Measure]) -> DataFrame:
+        """Partial ``measures`` per non-NULL ``key`` of the fact.
+
+        When the star carries a shared aggregate for ``key`` (see ``shared_star``) it is used
+        instead of scanning the fact again.
+        """
+        names = [m.name for m in measures]
+        if key in self.cubes:
+            return self.cubes[key].select(key, *names)
+        return self.fact.where(F.col(key).isNotNull()).groupBy(key).agg(*partials(measures))
+
+
+_SHARED: dict[str, Star] = {}
 
 
 def open_star(spark: SparkSession, root: str) -> Star:
+    if root in _SHARED:
+        return _SHARED[root]
     return Star(
         fact=read_table(spark, root, "fact_transactions"),
         customer=read_table(spark, root, "dim_customer"),
         merchant=read_table(spark, root, "dim_merchant"),
         date=read_table(spark, root, "dim_date"),
     )
+
+
+@contextlib.contextmanager
+def shared_star(spark: SparkSession, root: str) -> Iterator[Star]:
+    """Within the block, every report over ``root`` shares one aggregate of the fact per
+    foreign key (all standard measures), checkpointed to the shared checkpoint folder.
+
+    A job that runs many reports (publishing the dashboard) then reads the fact once per key
+    instead of once per report.  Each aggregate has at most one row per dimension key.
+    """
+    checkpoint_root(spark)
+    base = open_star(spark, root)
+    cubes = {key: base.per_key(key, STANDARD_MEASURES).checkpoint() for key in FACT_KEYS}
+    shared = Star(base.fact, base.customer, base.merchant, base.date, cubes)
+    _SHARED[root] = shared
+    try:
+        yield shared
+    finally:
+        _SHARED.pop(root, None)

@@ -15,7 +15,7 @@ from fraudstar.functions.geo import haversine_km
 from fraudstar.functions.measures import rate_pct
 from fraudstar.functions.text import text_key, with_group_label, with_group_labels
 from fraudstar.operators.latest import latest_versions
-from fraudstar.sources.storage import TableSet
+from fraudstar.operators.upsert import merge_into_current, read_current
 from fraudstar.sources.tables import read_raw
 
 CARDHOLDER_KEY = ["first_name", "last_name", "street"]
@@ -111,18 +111,15 @@ def staging_latest_by_trans_num(spark: SparkSession, root: str) -> DataFrame:
     return latest_versions(read_raw(spark, root))
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, target: str) -> int:
+def merge_latest(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
     """Upsert delivered lines into the current-version table at ``target`` by trans_num.
 
-    New transaction numbers are inserted and later versions replace earlier ones.  The merge is
-    the latest-version reduction over the current table and the updates, so merging the same
-    lines again changes nothing.  Each merge is committed as a new version of the table.
+    New transaction numbers are inserted and later versions replace earlier ones; only the hash
+    buckets the updates fall in are rewritten, and merging the same lines again changes
+    nothing.  Returns the table after the merge.
     """
-    table = TableSet(spark, target)
-    incoming = latest_versions(updates)
-    if table.version() is not None:
-        incoming = latest_versions(table.read("current").unionByName(incoming))
-    return table.commit({"current": incoming})
+    merge_into_current(spark, updates, target)
+    return read_current(spark, target)
 
 
 def customer_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:

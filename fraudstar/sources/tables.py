@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudstar.functions.measures import STANDARD_MEASURES, Measure, partials
-from fraudstar.sources.storage import checkpoint_root
+from fraudstar.sources.schemas import STAR_SCHEMAS
+from fraudstar.sources.storage import checkpoint_root, exists
 
 
 def table_path(root: str, name: str) -> str:
@@ -55,14 +56,22 @@ class Star:
 _SHARED: dict[str, Star] = {}
 
 
+def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A star table, or an empty table of its warehouse schema before the first load."""
+    path = table_path(root, name)
+    if exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], STAR_SCHEMAS[name])
+
+
 def open_star(spark: SparkSession, root: str) -> Star:
     if root in _SHARED:
         return _SHARED[root]
     return Star(
-        fact=read_table(spark, root, "fact_transactions"),
-        customer=read_table(spark, root, "dim_customer"),
-        merchant=read_table(spark, root, "dim_merchant"),
-        date=read_table(spark, root, "dim_date"),
+        fact=read_star_table(spark, root, "fact_transactions"),
+        customer=read_star_table(spark, root, "dim_customer"),
+        merchant=read_star_table(spark, root, "dim_merchant"),
+        date=read_star_table(spark, root, "dim_date"),
     )
 
 

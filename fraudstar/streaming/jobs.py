@@ -10,7 +10,8 @@ batch: a batch replayed after a failure writes exactly what its first attempt wr
 - ``hourly_fraud_kpis``: a stateful aggregation per transaction hour in update mode; each
   batch replaces the changed hours in a versioned result table.  Lines arriving more than 48
   hours after their hour ends are counted as late and written to a side table.
-- ``upsert_latest``: merges each batch into the current-version table by trans_num.
+- ``upsert_latest``: merges each batch into the current-version table by trans_num, rewriting
+  only the hash buckets the batch touches.
 - ``category_totals``: running totals per exact category spelling, kept in Spark state, and
   after each batch a published table of totals merged per category group.
 - ``fraud_alerts``: one alert per transaction number, from its first flagged line.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from fraudstar.functions.calendar import parse_trans_time
 from fraudstar.functions.measures import loss, money
 from fraudstar.functions.text import group_texts
-from fraudstar.operators.latest import LATEST_COLUMNS, latest_versions
+from fraudstar.operators.upsert import merge_into_current, read_current
 from fraudstar.sources.schemas import RAW
 from fraudstar.sources.storage import TableSet, exists
 
@@ -147,14 +148,11 @@ def hourly_fraud_kpis(spark: SparkSession, landing: str, target: str, late_table
 
 def upsert_latest(spark: SparkSession, landing: str, target: str, checkpoint: str,
                   files_per_batch: int | None = None) -> DataFrame:
-    """Keep the current version per trans_num at ``target`` as files arrive."""
-    table = TableSet(spark, target)
+    """Keep the current version per trans_num at ``target`` as files arrive; each batch
+    rewrites only the hash buckets of trans_num it touches."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_versions(batch)
-        if table.version() is not None:
-            incoming = latest_versions(table.read("current").unionByName(incoming))
-        table.commit({"current": incoming})
+        merge_into_current(spark, batch, target)
 
     q = (
         delivered_lines(spark, landing, files_per_batch)
@@ -163,7 +161,7 @@ def upsert_latest(spark: SparkSession, landing: str, target: str, checkpoint: st
         .trigger(availableNow=True).start()
     )
     _run(q)
-    return table.read("current").select(*LATEST_COLUMNS)
+    return read_current(spark, target)
 
 
 # --- category totals ---------------------------------------------------------------------------------

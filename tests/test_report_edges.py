@@ -163,3 +163,8 @@ def test_key_findings_has_five_rows(spark, tmp_root):
     assert got["riskiest_amount_band"] == ("5) Über 500 USD", D("100.00"))
     assert got["top_state_by_revenue"] == ("TX", D("705.00"))
     assert len(got) == 5
+
+
+def test_reports_on_a_star_not_loaded_yet(spark, tmp_root):
+    assert reports.kpi_overview(spark, f"{tmp_root}/nothing").first().txn_count == 0
+    assert reports.fraud_by_category(spark, f"{tmp_root}/nothing").count() == 0

@@ -83,10 +83,10 @@ def test_latest_version_tie_rules_and_idempotent_merge(spark, tmp_root):
     got = {r.trans_num: (r.src_file, r.row_idx, r.is_fraud) for r in latest_versions(df).collect()}
     assert got == {"x": ("f2", 0, 1), "y": ("f1", 5, 0)}
     target = os.path.join(tmp_root, "current")
+    staging.merge_latest(spark, df.where(F.col("src_file") == "f1"), target)
     staging.merge_latest(spark, df, target)
-    staging.merge_latest(spark, df, target)
-    from fraudstar.sources.storage import TableSet
-    again = {r.trans_num: (r.src_file, r.row_idx, r.is_fraud) for r in TableSet(spark, target).read("current").collect()}
+    merged = staging.merge_latest(spark, df, target)
+    again = {r.trans_num: (r.src_file, r.row_idx, r.is_fraud) for r in merged.collect()}
     assert again == got
 
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -86,14 +85,37 @@ def classifier() -> Pipeline:
     ])
 
 
+# Buckets of the score range [0, 1] used to count lower-scored negatives in parallel.
+AUC_BUCKETS = 1024
+
+
 def auc(scored: DataFrame) -> float | None:
-    """Area under the ROC curve of ``score`` against ``label``, ties counting half."""
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0
+    """Area under the ROC curve of ``score`` (in [0, 1]) against ``label``, ties counting half.
+
+    The Mann-Whitney form: every positive earns one for each negative scored lower and a half
+    for each scored equal.  Lines are counted per distinct score; the negatives below each score
+    come from a running sum within score buckets plus the total of the lower buckets (at most
+    ``AUC_BUCKETS`` rows), so no task ever holds more than one bucket's scores.
+    """
+    per_score = scored.groupBy("score").agg(
+        F.sum("label").alias("pos"), F.sum(1.0 - F.col("label")).alias("neg")
+    ).withColumn("bucket", F.least(F.floor(F.col("score") * AUC_BUCKETS), F.lit(AUC_BUCKETS - 1)))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_score.groupBy("bucket").agg(F.sum("neg").alias("bucket_neg")).select(
+        "bucket", F.coalesce(F.sum("bucket_neg").over(before), F.lit(0.0)).alias("offset")
+    )
+    lower = Window.partitionBy("bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_score.join(F.broadcast(offsets), "bucket").withColumn(
+        "neg_below", F.col("offset") + F.coalesce(F.sum("neg").over(lower), F.lit(0.0))
     )
-    if scored.where("label = 1").limit(1).count() == 0 or scored.where("label = 0").limit(1).count() == 0:
+    totals = ranked.agg(
+        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("wins"),
+        F.sum("pos").alias("p"),
+        F.sum("neg").alias("n"),
+    ).first()
+    if not totals["p"] or not totals["n"]:
         return None
-    return evaluator.evaluate(scored)
+    return float(totals["wins"] / (totals["p"] * totals["n"]))
 
 
 def _scores(model: PipelineModel, lines: DataFrame) -> DataFrame:

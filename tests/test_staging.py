@@ -124,3 +124,4 @@ def test_column_profile_against_brute_force(spark, data_dir):
         col = pdf[c]
         expected = (len(col), int(col.isna().sum()), int(col.dropna().nunique()))
         assert got[c] == expected, c
+

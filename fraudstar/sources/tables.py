@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import contextlib
+import functools
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +32,42 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
 FACT_KEYS = ("merchant_id", "customer_id", "date_id")
 
 
-@dataclass(frozen=True)
 class Star:
-    """The four warehouse tables, read lazily, and optionally shared per-key aggregates."""
+    """The four warehouse tables under ``root``, each opened on first use, and optionally
+    shared per-key aggregates of the fact.
 
-    fact: DataFrame
-    customer: DataFrame
-    merchant: DataFrame
-    date: DataFrame
-    cubes: dict[str, DataFrame] = field(default_factory=dict)
+    Opening a Parquet table reads its footer, so a report only pays for the tables it uses.
+    Before the first load a missing table reads as an empty table of its warehouse schema.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, cubes: dict[str, DataFrame] | None = None):
+        self.spark = spark
+        self.root = root
+        self.cubes = dict(cubes or {})
+
+    def _open(self, name: str) -> DataFrame:
+        try:
+            return read_table(self.spark, self.root, name)
+        except AnalysisException:
+            if exists(self.spark, table_path(self.root, name)):
+                raise
+            return self.spark.createDataFrame([], STAR_SCHEMAS[name])
+
+    @functools.cached_property
+    def fact(self) -> DataFrame:
+        return self._open("fact_transactions")
+
+    @functools.cached_property
+    def customer(self) -> DataFrame:
+        return self._open("dim_customer")
+
+    @functools.cached_property
+    def merchant(self) -> DataFrame:
+        return self._open("dim_merchant")
+
+    @functools.cached_property
+    def date(self) -> DataFrame:
+        return self._open("dim_date")
 
     def per_key(self, key: str, measures: Sequence[Measure]) -> DataFrame:
         """Partial ``measures`` per non-NULL ``key`` of the fact.
@@ -56,23 +84,10 @@ class Star:
 _SHARED: dict[str, Star] = {}
 
 
-def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A star table, or an empty table of its warehouse schema before the first load."""
-    path = table_path(root, name)
-    if exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], STAR_SCHEMAS[name])
-
-
 def open_star(spark: SparkSession, root: str) -> Star:
     if root in _SHARED:
         return _SHARED[root]
-    return Star(
-        fact=read_star_table(spark, root, "fact_transactions"),
-        customer=read_star_table(spark, root, "dim_customer"),
-        merchant=read_star_table(spark, root, "dim_merchant"),
-        date=read_star_table(spark, root, "dim_date"),
-    )
+    return Star(spark, root)
 
 
 @contextlib.contextmanager
@@ -86,7 +101,7 @@ def shared_star(spark: SparkSession, root: str) -> Iterator[Star]:
     checkpoint_root(spark)
     base = open_star(spark, root)
     cubes = {key: base.per_key(key, STANDARD_MEASURES).checkpoint() for key in FACT_KEYS}
-    shared = Star(base.fact, base.customer, base.merchant, base.date, cubes)
+    shared = Star(spark, root, cubes)
     _SHARED[root] = shared
     try:
         yield shared

@@ -23,6 +23,8 @@ than in memory.
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,24 @@ from fraudstar.sources.storage import TableSet, exists
 # Lines later than this after the end of their hour are set aside as late.
 LATE_AFTER = "48 hours"
 
+# State partitions of the stateful queries.  Their state is one row per hour or category
+# spelling, and each batch is aggregated map-side before it reaches the state, so a few
+# partitions serve any data volume; the default shuffle partition count would open hundreds of
+# near-empty state stores per batch.
+STATE_PARTITIONS = 8
+
+
+@contextlib.contextmanager
+def _state_partitions(spark: SparkSession, n: int):
+    """Start a stateful query with ``n`` state partitions (fixed in its checkpoint from then on)."""
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
 
 def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The delivered lines under ``landing`` as a stream, files read oldest first."""
@@ -126,11 +146,12 @@ def hourly_fraud_kpis(spark: SparkSession, landing: str, target: str, late_table
         .option("checkpointLocation", f"{checkpoint}/late")
         .trigger(availableNow=True).start()
     )
-    kpi_query = (
-        hourly.writeStream.outputMode("update").foreachBatch(upsert)
-        .option("checkpointLocation", f"{checkpoint}/hourly")
-        .trigger(availableNow=True).start()
-    )
+    with _state_partitions(spark, STATE_PARTITIONS):
+        kpi_query = (
+            hourly.writeStream.outputMode("update").foreachBatch(upsert)
+            .option("checkpointLocation", f"{checkpoint}/hourly")
+            .trigger(availableNow=True).start()
+        )
     _run(late_query)
     _run(kpi_query)
     result = table.read("hourly")
@@ -192,11 +213,12 @@ def category_totals(spark: SparkSession, landing: str, target: str, checkpoint:
         merged = group_texts(changed, ["category"], [], measures, measures)
         table.commit({"by_spelling": changed, "totals": merged})
 
-    q = (
-        per_spelling.writeStream.outputMode("update").foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+    with _state_partitions(spark, STATE_PARTITIONS):
+        q = (
+            per_spelling.writeStream.outputMode("update").foreachBatch(publish)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start()
+        )
     _run(q)
     totals = table.read("totals")
     return totals.select(

@@ -128,9 +128,10 @@ def train(spark: SparkSession, root: str, model_path: str) -> DataFrame:
     """Train on lines before the cut, save the model and its metrics; return the metrics."""
     lines = feature_lines(spark, root)
     training, test = _split(lines)
-    model = classifier().fit(training)
-    model.write().overwrite().save(f"{model_path}/model")
-    scored = _scores(model, test)
+    classifier().fit(training).write().overwrite().save(f"{model_path}/model")
+    # Score with the saved model: a freshly fitted forest keeps a training summary that refers
+    # back to the session, which cannot be shipped to tasks once the session holds observations.
+    scored = _scores(PipelineModel.load(f"{model_path}/model"), test)
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("f")).first()
     n_train = training.count()
     fraud_share = (counts["f"] or 0.0) / counts["n"] if counts["n"] else None

@@ -25,3 +25,14 @@ def test_train_saves_model_and_scores_repeat(spark, data_dir, tmp_root):
     assert first == second
     assert len(first) == metrics["test_lines"]
     assert all(0.0 <= v <= 1.0 for v in first.values())
+
+
+def test_training_works_in_a_session_that_has_observed_metrics(spark, data_dir, tmp_root):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    metrics = dict(model.fraud_classifier_train(spark, f"{data_dir}/sf0.01", tmp_root).collect())
+    assert metrics["test_lines"] > 0

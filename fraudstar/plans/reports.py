@@ -248,14 +248,14 @@ def daily_fraud_kpis(spark: SparkSession, root: str) -> DataFrame:
 def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and fraud per merchant category and month.
 
-    Merchants are a fixed, small dimension, so facts pick up their category spelling through a
-    map-side join first; they are then aggregated per (spelling, date id), joined to the date
+    Merchants are a fixed, small dimension (it does not grow with the data), so facts pick up
+    their category spelling through a broadcast join first; they are then aggregated per (spelling, date id), joined to the date
     dimension and merged per (category group, year, month).
     """
     star = open_star(spark, root)
     columns = ["txn_count", "revenue", "fraud_count", "fraud_loss"]
     measures = measures_for(columns)
-    spelled = star.fact.join(star.merchant.select("merchant_id", "category"), "merchant_id")
+    spelled = star.fact.join(F.broadcast(star.merchant.select("merchant_id", "category")), "merchant_id")
     per_day = spelled.where(F.col("date_id").isNotNull()).groupBy("category", "date_id").agg(*partials(measures))
     dated = per_day.join(date_dim(star).select("date_id", "year", "month"), "date_id")
     agg = group_texts(dated, ["category"], ["year", "month"], merges(measures), merges(measures))

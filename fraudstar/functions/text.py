@@ -33,15 +33,22 @@ def group_texts(
     exact: Sequence[str],
     partial: Sequence[Column],
     merge: Sequence[Column],
+    spelled_first: bool = True,
 ) -> DataFrame:
     """Group ``df`` on ``texts`` (collated) and ``exact`` (as they are).
 
     ``partial`` aggregates the input rows per exact spelling; ``merge`` combines those partial
     columns (referenced by name) within each collated group.  Each text column shows the
-    smallest spelling of its group.  NULL is a group of its own.
+    smallest spelling of its group.  NULL is a group of its own.  With ``spelled_first=False``
+    the rows are grouped under the collation directly (one shuffle instead of two), for inputs
+    already bounded by a small fixed table.
     """
     texts = list(texts)
     exact = list(exact)
+    if not spelled_first and texts:
+        keys = [text_key(c).alias(f"__key_{i}") for i, c in enumerate(texts)]
+        merged = df.groupBy(*keys, *exact).agg(*[F.min(c).alias(c) for c in texts], *partial)
+        return merged.drop(*[f"__key_{i}" for i in range(len(texts))])
     spelled = df.groupBy(*texts, *exact).agg(*partial)
     if not texts:
         return spelled

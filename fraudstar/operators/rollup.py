@@ -46,10 +46,15 @@ def summarize_per_key(
     measures: Sequence[Measure],
     texts: Sequence[str] = (),
     exact: Sequence[str] = (),
+    bounded_dim: bool = False,
 ) -> DataFrame:
-    """As ``summarize_through``, from facts already aggregated per ``key``."""
+    """As ``summarize_through``, from facts already aggregated per ``key``.
+
+    ``bounded_dim`` declares the dimension fixed and small (merchants): the joined rows are then
+    merged under the collation directly, without first aggregating exact spellings.
+    """
     joined = per_key.join(dim.select(key, *texts, *exact), key)
-    return group_texts(joined, texts, exact, merges(measures), merges(measures))
+    return group_texts(joined, texts, exact, merges(measures), merges(measures), spelled_first=not bounded_dim)
 
 
 def summarize(

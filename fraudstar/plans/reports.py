@@ -89,7 +89,9 @@ def by_merchant(star: Star, columns: Sequence[str], texts=("category",), exact=(
     """Report columns per merchant attribute group."""
     dim = star.merchant.select("merchant_id", *texts, *exact)
     measures = measures_for(columns)
-    agg = summarize_per_key(star.per_key("merchant_id", measures), "merchant_id", dim, measures, texts, exact)
+    agg = summarize_per_key(
+        star.per_key("merchant_id", measures), "merchant_id", dim, measures, texts, exact, bounded_dim=True
+    )
     return _finish(agg, [*texts, *exact], columns)
 
 

@@ -1,9 +1,10 @@
 """Gap-free sequential keys without funnelling rows through one task.
 
 A global ``row_number`` sorts everything in a single task, and ``monotonically_increasing_id``
-changes with the partitioning.  Here rows are split into buckets whose order agrees with the
-key order, each bucket is numbered by its own window task, and each bucket's offset is the
-number of rows in the buckets before it.  The offsets come from one small aggregate (one row
+alone changes with the partitioning.  ``sequential_ids`` splits rows into buckets whose order
+agrees with the key order, numbers each bucket in its own window task, and adds each bucket's
+offset, the number of rows in the buckets before it; ``ordered_keys`` does the same over the
+partitions of a distributed sort.  The offsets come from one small aggregate (one row
 per bucket, a number bounded by the bucket function, so it is broadcast).  The same input
 gives the same keys however it is partitioned or ordered.
 """
@@ -36,14 +37,28 @@ def sequential_ids(df: DataFrame, order: Sequence[str | Column], bucket: Column,
     return numbered.drop("__bucket", "__offset", "__size")
 
 
-def prefix_bucket(col: str, chars: int = 3) -> Column:
-    """An order-preserving bucket: the first ``chars`` characters (empty for NULL)."""
-    return F.coalesce(F.substring(F.col(col), 1, chars), F.lit(""))
+def ordered_keys(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Keys 1, 2, 3 ... for the distinct values of ``col`` in ``df``, in ascending order.
 
-
-def ordered_keys(df: DataFrame, col: str, name: str, prefix_chars: int = 3) -> DataFrame:
-    """Keys 1, 2, 3 ... for the rows of ``df`` in ascending code-point order of ``col``."""
-    return sequential_ids(df, [F.asc_nulls_first(col)], prefix_bucket(col, prefix_chars), name)
+    A distributed sort range-partitions the values by sampled bounds, so partitions stay
+    balanced however the values cluster (a shared prefix cannot overload a task).  Within a
+    sorted partition a value's position comes from ``monotonically_increasing_id`` minus the
+    partition's base; each partition's offset is the number of values in the partitions before
+    it, from a small aggregate with one row per partition, broadcast back.  The numbering and the
+    offsets read the same sorted shuffle output, and the ids are the values' ranks, so the same
+    input gives the same keys however it is partitioned or ordered.
+    """
+    ordered = df.select(col).orderBy(F.asc_nulls_first(col))
+    tagged = ordered.select(
+        col,
+        F.spark_partition_id().alias("__part"),
+        F.monotonically_increasing_id().alias("__mono"),
+    ).withColumn("__pos", F.col("__mono") - F.shiftleft(F.col("__part").cast("bigint"), 33))
+    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    numbered = tagged.join(F.broadcast(offsets), "__part")
+    return numbered.select(col, (F.col("__offset") + F.col("__pos") + 1).cast("bigint").alias(name))
 
 
 def hashed_ids(df: DataFrame, key_cols: Sequence[str], name: str, buckets: int = HASH_BUCKETS) -> DataFrame:

@@ -221,7 +221,7 @@ def fact_left_out(lines: DataFrame) -> DataFrame:
 
 
 def surrogate_key_assignment(spark: SparkSession, root: str) -> DataFrame:
-    """Keys 1, 2, 3 ... for the distinct transaction numbers in code-point order, numbered
-    per order-preserving prefix bucket so that no single task sees all of them."""
+    """Keys 1, 2, 3 ... for the distinct transaction numbers in code-point order, numbered over
+    a distributed sort so that no single task sees all of them."""
     numbers = read_raw(spark, root).select("trans_num").where(F.col("trans_num").isNotNull()).distinct()
     return ordered_keys(numbers, "trans_num", "key_id")

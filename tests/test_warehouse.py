@@ -105,6 +105,10 @@ def test_sequential_keys_do_not_depend_on_partitioning(spark):
     a = dict(ordered_keys(df.repartition(7), "k", "id").collect())
     b = dict(ordered_keys(df.repartition(3).orderBy(F.desc("k")), "k", "id").collect())
     assert a == b == {v: i + 1 for i, v in enumerate(sorted(values))}
+    # Every value shares one long prefix: the sort still spreads them over partitions.
+    skewed = spark.createDataFrame([(f"0000000000{i:06d}",) for i in range(3000)], "k string").repartition(5)
+    got = dict(ordered_keys(skewed, "k", "id").collect())
+    assert got == {f"0000000000{i:06d}": i + 1 for i in range(3000)}
     h = [r.id for r in hashed_ids(df, ["k"], "id").collect()]
     assert sorted(h) == list(range(1, len(values) + 1))
 

@@ -1,16 +1,16 @@
 """Refreshes: the dashboard publishes exactly the reports, and a second star refresh writes the
 same tables."""
 
-from fraudstar.plans import pipeline
+from fraudstar.plans import refresh
 from fraudstar.sources.storage import TableSet
 from helpers import rows
 
 
 def test_dashboard_tables_equal_the_reports(spark, data_dir, tmp_root):
     root = f"{data_dir}/sf0.01"
-    counts = {r.table_name: r.row_count for r in pipeline.dashboard_tables_publish(spark, root, tmp_root).collect()}
+    counts = {r.table_name: r.row_count for r in refresh.dashboard_tables_publish(spark, root, tmp_root).collect()}
     published = TableSet(spark, tmp_root)
-    for name, report in pipeline.dashboard_reports().items():
+    for name, report in refresh.dashboard_reports().items():
         table = published.read(name)
         assert table.count() == counts[name]
         assert rows(table.collect()) == rows(report(spark, root).collect()), name
@@ -18,12 +18,12 @@ def test_dashboard_tables_equal_the_reports(spark, data_dir, tmp_root):
 
 def test_star_refresh_is_repeatable(spark, data_dir, tmp_root):
     root = f"{data_dir}/sf0.01"
-    first = {r.table_name: r.row_count for r in pipeline.star_schema_refresh(spark, root, tmp_root).collect()}
+    first = {r.table_name: r.row_count for r in refresh.star_schema_refresh(spark, root, tmp_root).collect()}
     star = TableSet(spark, tmp_root)
     v1 = star.version()
     tables = {name: rows(spark.read.parquet(f"{star.root(v1)}/{name}.parquet").collect())
               for name in ["dim_customer", "dim_merchant", "dim_date", "fact_transactions"]}
-    second = {r.table_name: r.row_count for r in pipeline.star_schema_refresh(spark, root, tmp_root).collect()}
+    second = {r.table_name: r.row_count for r in refresh.star_schema_refresh(spark, root, tmp_root).collect()}
     v2 = star.version()
     assert v2 == v1 + 1 and first == second
     for name, content in tables.items():

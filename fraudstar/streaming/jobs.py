@@ -14,11 +14,12 @@ batch: a batch replayed after a failure writes exactly what its first attempt wr
   only the hash buckets the batch touches.
 - ``category_totals``: running totals per exact category spelling, kept in Spark state, and
   after each batch a published table of totals merged per category group.
-- ``fraud_alerts``: one alert per transaction number, from its first flagged line.
+- ``fraud_alerts``: one alert per transaction number, from its first flagged line, through a
+  stateful operator keyed by transaction number.
 
 State stays small: hours and category spellings are bounded by the fixed time span and
-category list; the alert feed keeps its already-alerted numbers in its own output table rather
-than in memory.
+category list; the alert feed keeps one flag per alerted number (a small share of all lines)
+and each batch looks up only its own numbers.
 """
 
 from __future__ import annotations
@@ -33,15 +34,15 @@ from fraudstar.functions.measures import loss, money
 from fraudstar.functions.text import group_texts
 from fraudstar.operators.upsert import merge_into_current, read_current
 from fraudstar.sources.schemas import RAW
-from fraudstar.sources.storage import TableSet, exists
+from fraudstar.sources.storage import TableSet
 
 # Lines later than this after the end of their hour are set aside as late.
 LATE_AFTER = "48 hours"
 
-# State partitions of the stateful queries.  Their state is one row per hour or category
-# spelling, and each batch is aggregated map-side before it reaches the state, so a few
-# partitions serve any data volume; the default shuffle partition count would open hundreds of
-# near-empty state stores per batch.
+# State partitions of the stateful queries.  Their state is one row per hour, category spelling
+# or alerted transaction, and batches reach it already reduced, so a few partitions serve these
+# volumes; the default shuffle partition count would open hundreds of near-empty state stores
+# per batch.
 STATE_PARTITIONS = 8
 
 
@@ -233,29 +234,57 @@ def category_totals(spark: SparkSession, landing: str, target: str, checkpoint:
 # --- fraud alerts -------------------------------------------------------------------------------------
 
 ALERT_COLUMNS = ["trans_num", "cc_num", "merchant", "amt", "first_flagged_at"]
+ALERT_SCHEMA = (
+    "trans_num string, cc_num bigint, merchant string, amt decimal(10,2), first_flagged_at timestamp_ntz"
+)
+ALERT_STATE = "alerted boolean"
+VERSION_ORDER = ["arrived_at", "src_file", "row_idx"]
+
+
+def _first_alert(key, batches, state):
+    """Per transaction number: the first flagged line, once; later flagged lines are ignored."""
+    import pandas as pd
+
+    rows = [b for b in batches]
+    if state.exists:
+        return
+    lines = pd.concat(rows, ignore_index=True).sort_values(VERSION_ORDER)
+    first = lines.iloc[[0]]
+    state.update((True,))
+    yield pd.DataFrame({
+        "trans_num": first["trans_num"].values,
+        "cc_num": first["cc_num"].values,
+        "merchant": first["merchant"].values,
+        "amt": first["amt"].values,
+        "first_flagged_at": first["arrived_at"].values,
+    })
 
 
 def fraud_alerts(spark: SparkSession, landing: str, alerts: str, checkpoint: str,
                  files_per_batch: int | None = None) -> DataFrame:
-    """One alert per transaction number, when a line flagged as fraud first arrives."""
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.where((F.col("is_fraud") == 1) & F.col("trans_num").isNotNull())
-        first = flagged.groupBy("trans_num").agg(
-            F.min(F.struct("arrived_at", "src_file", "row_idx", "cc_num", "merchant", "amt")).alias("f")
-        ).select(
-            "trans_num", "f.cc_num", "f.merchant", "f.amt", F.col("f.arrived_at").alias("first_flagged_at")
-        )
-        if exists(spark, alerts):
-            earlier = spark.read.parquet(alerts).where(F.col("batch_id") < batch_id).select("trans_num")
-            first = first.join(earlier, "trans_num", "left_anti")
-        _batch_partition(first, alerts, batch_id)
-
-    q = (
-        delivered_lines(spark, landing, files_per_batch)
-        .writeStream.foreachBatch(emit)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
+    """One alert per transaction number, when a line flagged as fraud first arrives.
+
+    Flagged lines (a small share of all lines) are grouped per trans_num into a stateful
+    operator whose state is one flag per alerted number, so a batch looks up only its own
+    numbers.  Within a batch the alert is the flagged line with the least arrival, file and line
+    number; files arrive oldest first, so that is the first flagged delivery overall.  The file
+    sink and the state are both committed with the query's checkpoint: each number is alerted
+    exactly once, also across restarts.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    flagged = delivered_lines(spark, landing, files_per_batch).where(
+        (F.col("is_fraud") == 1) & F.col("trans_num").isNotNull()
+    ).select("trans_num", "cc_num", "merchant", "amt", *VERSION_ORDER)
+    first = flagged.groupBy("trans_num").applyInPandasWithState(
+        _first_alert, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
     )
+    with _state_partitions(spark, STATE_PARTITIONS):
+        q = (
+            first.writeStream.format("parquet").option("path", alerts)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True).start()
+        )
     _run(q)
     return spark.read.parquet(alerts).select(*ALERT_COLUMNS)

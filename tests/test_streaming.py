@@ -88,3 +88,14 @@ def test_category_totals_and_hourly_kpis(spark, tmp_root):
     # Every valid line is at 2019-03-07 09:05:01; f3 arrives 11 days later and is late.
     assert (h.lines, h.fraud_lines, h.late_lines) == (4, 2, 1)
     assert spark.read.parquet(f"{tmp_root}/late").count() == 1
+
+
+def test_alerts_are_not_repeated_after_a_restart(spark, tmp_root):
+    files = _files()
+    landing = os.path.join(tmp_root, "landing")
+    _land(landing, files[:1])
+    first = jobs.fraud_alerts(spark, landing, f"{tmp_root}/alerts", f"{tmp_root}/ck", files_per_batch=1)
+    assert [r.trans_num for r in first.collect()] == ["b"]
+    _land(landing, files[1:])
+    alerts = jobs.fraud_alerts(spark, landing, f"{tmp_root}/alerts", f"{tmp_root}/ck", files_per_batch=1).collect()
+    assert sorted(r.trans_num for r in alerts) == ["a", "b"]

@@ -21,6 +21,7 @@ PLAN_MODULES = [
     "fraudstar.plans.warehouse",
     "fraudstar.plans.variants",
     "fraudstar.plans.risk",
+    "fraudstar.plans.monitoring",
 ]
 
 TABLES = ["card_txn_raw", "dim_customer", "dim_merchant", "dim_date", "fact_transactions"]

@@ -22,6 +22,7 @@ PLAN_MODULES = [
     "fraudstar.plans.variants",
     "fraudstar.plans.risk",
     "fraudstar.plans.monitoring",
+    "fraudstar.plans.ingest",
 ]
 
 TABLES = ["card_txn_raw", "dim_customer", "dim_merchant", "dim_date", "fact_transactions"]

@@ -15,7 +15,6 @@ set in place; rerunning it writes a fresh version.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -25,16 +24,18 @@ from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; made and set only if the session has none."""
+    """The shared checkpoint folder of the session, or else one under the warehouse folder."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fraudstar-checkpoints-"))
-    return spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share: the warehouse folder is on a local disk")
+        folder = f"{warehouse}/_working"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir() or folder
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

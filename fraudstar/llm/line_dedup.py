@@ -1,14 +1,14 @@
 """Removing lines that repeat an earlier line of the corpus, word for word or but for one word.
 
 Equal lines meet under one hash.  Lines that differ by one word (changed, added or left out) meet through
-their deletion neighbourhoods: each line emits hashed keys for itself and for every way to leave out one
-word, equal keys are joined, and the candidates are checked word by word.  The earliest line stays, by
-document id and then by line number.
-
-A line of n words has n + 1 variants, so a cheap screen comes first.  Two lines one word apart agree in
-their first half or in their last half; only lines that share a half with a different line emit variants.
-Every group of equal keys is reduced to its earliest lines, never listed, so a line or phrase that a third
-of all documents share costs no more than others.
+their deletion neighbourhoods: each line emits hashed keys for itself and for ways to leave out one word,
+equal keys are joined, and the candidates are checked word by word.  The earliest line stays, by document
+id and then by line number.
+
+A line of n words has n such variants, so a cheap screen comes first.  Two lines one word apart agree in
+their first half or in their last half.  Only lines that share a half with a different line emit variants,
+and only for words of the other half.  Every group of equal keys is reduced to its earliest lines, never
+listed, so a line or phrase that a third of all documents share costs no more than others.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudstar.llm.texts import text_slices
+from fraudstar.llm.texts import hash_words, mix, text_slices
 from fraudstar.sources.storage import work_dir
 
 LEAST_WORDS = 5
@@ -30,41 +30,43 @@ LEAST_WORDS = 5
 LEAST_NEAR_WORDS = 10
 """From this length on, one word may differ."""
 
-LINE_SCHEMA = "id {id}, line_no int, line binary, halves array<bigint>"
-
+_BASE, _ZERO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0)
 
 def words_of(line: str) -> list[bytes]:
     return line.encode().lower().split()
 
 
-def line_hash(words: list[bytes]) -> bytes:
-    return xxhash.xxh3_128_digest(b" ".join(words))
-
+def halves(words: list[bytes]) -> Iterator[tuple[int, int, list[bytes]]]:
+    """A line's first and last half, as they fall if the longer line of a pair has as many words or one more.
 
-def keys(parts: Iterable[tuple[str, int, list[bytes]]]) -> list[int]:
-    """A signed 64-bit key for each (kind, number, words)."""
-    return np.array([xxhash.xxh3_64_intdigest(b"%s %d " % (kind.encode(), n) + b" ".join(w)) for kind, n, w in parts], np.uint64).view(np.int64).tolist()
+    Given as the longer line's length, the side (0 for the first half), and the words.
+    """
+    if len(words) >= LEAST_NEAR_WORDS:
+        for longer in (len(words), len(words) + 1):
+            yield longer, 0, words[: longer // 2]
+            yield longer, 1, words[longer // 2 - longer :]
 
 
-def half_keys(words: list[bytes]) -> list[int]:
-    """Keys of a line's halves, as they fall if the longer line of a pair has as many words or one more."""
-    n = len(words)
-    if n < LEAST_NEAR_WORDS:
-        return []
-    return keys((side, longer, part) for longer in (n, n + 1) for side, part in (("first", words[: longer // 2]), ("last", words[longer // 2 - longer :])))
+def signed(keys: list[int]) -> list[int]:
+    return np.array(keys, np.uint64).view(np.int64).tolist()
 
 
-def variants(words: list[bytes]) -> Iterator[tuple[str, int, list[bytes]]]:
-    """The line as it is, and without each word: once knowing which was left out, once not.
+def variant_keys(words: np.ndarray, shared: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a line's variants and the side that each is on, from the hashes of its words.
 
-    Lines with a changed word meet where the same place is left out.  A line with a word more meets the
-    shorter one where ``whole`` and ``shorter`` keys are equal.
+    ``shared`` has bits for the halves, in their order, that a different line has too.  A line with a
+    changed word meets another where the same place is left out (side 2).  A line with a word more
+    (side 1) meets the whole shorter line (side 0).
     """
-    yield "whole", len(words), words
-    for i in range(len(words)):
-        rest = words[:i] + words[i + 1 :]
-        yield f"changed {i}", len(words), rest
-        yield "shorter", len(rest), rest
+    n, middle = len(words), len(words) // 2
+    powers = np.multiply.accumulate(np.full(n, _BASE))
+    ahead, behind = np.append(_ZERO, np.cumsum(words * powers)), np.append(_ZERO, np.cumsum(words[1:] * powers[:-1]))
+    left_out = np.arange(0 if shared & 2 else middle, n if shared & 1 else middle)
+    rest = ahead[left_out] + behind[-1] - behind[left_out]
+    place = mix((left_out + 1).astype(np.uint64))
+    whole = ahead[-1:] if shared & 12 else ahead[:0]
+    keys = np.concatenate([mix(whole + np.uint64(n)), mix(rest + np.uint64(n - 1)), mix(rest + np.uint64(n) + place)])
+    return keys.view(np.int64), np.repeat([0, 1, 2], [len(whole), len(rest), len(rest)])
 
 
 def one_word_apart(a: list[bytes], b: list[bytes]) -> bool:
@@ -80,88 +82,80 @@ def number_lines(docs: DataFrame) -> DataFrame:
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
-            of, line_no, line, halves = [], [], [], []
+            of, line_no, line, keys = [], [], [], []
             for row, text in enumerate(texts):
                 for n, words in enumerate(map(words_of, text.split("\n"))):
                     if len(words) >= LEAST_WORDS:
                         of.append(row)
                         line_no.append(n)
-                        line.append(line_hash(words))
-                        halves.append(half_keys(words))
+                        line.append(xxhash.xxh3_64_intdigest(b" ".join(words)))
+                        keys.append(signed([xxhash.xxh3_64_intdigest(b" ".join(half), 2 * longer + side) for longer, side, half in halves(words)]))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(of, pa.int64())), pa.array(line_no, pa.int32()), pa.array(line, pa.binary()), pa.array(halves, pa.list_(pa.int64()))],
+                [part.column("id").take(pa.array(of, pa.int64())), pa.array(line_no, pa.int32()), pa.array(signed(line), pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 ["id", "line_no", "line", "halves"],
             )
 
-    return docs.mapInArrow(number, LINE_SCHEMA.format(id=docs.schema["id"].dataType.simpleString()))
+    return docs.mapInArrow(number, f"id {docs.schema['id'].dataType.simpleString()}, line_no int, line bigint, halves array<bigint>")
+
 
+def lines_sharing_halves(places: DataFrame) -> DataFrame:
+    """Lines that have a half in common with a different line, in the order of their first places: ``number``,
+    ``line``, ``place``, and in ``shared`` a bit for each such half."""
+    halves = places.select("line", F.posexplode("halves").alias("which", "half"))
+    common = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("half")
+    shared = halves.join(common, "half").groupBy("line").agg(F.bit_or(F.expr("shiftleft(1, which)")).alias("shared"))
+    firsts = places.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("place"))
+    ordered = shared.join(firsts, "line").repartitionByRange("place").sortWithinPartitions("place")
+    return ordered.select(F.monotonically_increasing_id().alias("number"), "line", "place", "shared")
 
-def near_candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The text of each different line that shares a half with another: ``line``, ``place``, ``text``."""
-    halves = lines.select("line", "place", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("half")
-    wanted = halves.join(shared, "half").select("line", "place").distinct()
-    by_document = wanted.groupBy(F.col("place.id").alias("id")).agg(F.collect_list(F.struct("place.line_no", "line")).alias("wanted"))
 
-    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` lines, as ``lines_sharing_halves`` gives them, with their ``text``."""
+    by_document = wanted.groupBy(F.col("place.id").alias("id")).agg(F.collect_list(F.struct("number", "line", "place.line_no", "shared")).alias("wanted"))
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
-            ids, picked = part.column("id"), []
-            for row, (text, wanted) in enumerate(zip(texts, part.column("wanted").to_pylist())):
+            rows = []
+            for text, wanted in zip(texts, part.column("wanted").to_pylist()):
                 own = text.split("\n")
                 for w in wanted:
                     # Another row of the same id may hold the line that was meant.
-                    if w["line_no"] < len(own) and line_hash(words_of(own[w["line_no"]])) == w["line"]:
-                        picked.append((row, w["line_no"], w["line"], own[w["line_no"]]))
-            of, line_no, line, text = zip(*picked) if picked else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(line, pa.binary()), ids.take(pa.array(of, pa.int64())), pa.array(line_no, pa.int32()), pa.array(text, pa.string())],
-                ["line", "id", "line_no", "text"],
-            )
+                    line = own[w["line_no"]] if w["line_no"] < len(own) else ""
+                    if signed([xxhash.xxh3_64_intdigest(b" ".join(words_of(line)))]) == [w["line"]]:
+                        rows.append({"number": w["number"], "line": w["line"], "shared": w["shared"], "text": line})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("number", pa.int64()), ("line", pa.int64()), ("shared", pa.int32()), ("text", pa.string())]))
 
-    kind = docs.schema["id"].dataType.simpleString()
-    picked = docs.join(by_document, "id").mapInArrow(pick, f"line binary, id {kind}, line_no int, text string")
-    return picked.select("line", F.struct("id", "line_no").alias("place"), "text").dropDuplicates(["line"])
+    texts = docs.join(by_document, "id").select("text", "wanted")
+    return texts.mapInArrow(read, "number bigint, line bigint, shared int, text string").dropDuplicates(["number"])
 
 
 def near_repeats(candidates: DataFrame) -> DataFrame:
-    """Lines with an earlier line one word apart: ``line`` and the place ``near`` of the earliest such line."""
+    """Candidates with an earlier line one word apart: ``line``, and in ``near`` the number of the earliest such line."""
 
     def vary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1_000):
-                part = batch.slice(start, 1_000)
-                made = [(row, v) for row, text in enumerate(part.column("text").to_pylist()) for v in variants(words_of(text))]
-                of = pa.array([row for row, _ in made], pa.int64())
-                # Whole and shorter lines share keys: the kind tells which side a row is on.
-                key = keys(("rest" if kind in ("whole", "shorter") else kind, n, words) for _, (kind, n, words) in made)
-                side = [{"whole": 0, "shorter": 1}.get(kind, 2) for _, (kind, _, _) in made]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key, pa.int64()), pa.array(side, pa.int32()), part.column("line").take(of), part.column("place").take(of)],
-                    ["key", "side", "line", "place"],
-                )
-
-    place = candidates.schema["place"].dataType.simpleString()
-    varied = candidates.mapInArrow(vary, f"key bigint, side int, line binary, place {place}")
-    who = F.struct("place", "line")
+        for part, texts in text_slices(batches, "text"):
+            made = [variant_keys(hash_words(words_of(t)), s) for t, s in zip(texts, part.column("shared").to_pylist())]
+            number = np.repeat(part.column("number").to_numpy(), [len(keys) for keys, _ in made])
+            key, side = (np.concatenate(arrays) for arrays in zip(*made))
+            yield pa.RecordBatch.from_pydict({"key": key, "side": side.astype(np.int8), "number": number})
+
+    varied = candidates.mapInArrow(vary, "key bigint, side tinyint, number bigint")
+    first = lambda side: F.min(F.when(F.col("side") == side, F.col("number")))
     earliest = varied.groupBy("key").agg(
-        *(F.min(F.when(F.col("side") == s, who)).alias(f"first_{s}") for s in range(3)), F.min("line").alias("low"), F.max("line").alias("high")
-    ).where("low < high")
-    other = F.when(F.col("side") == 0, F.col("first_1")).when(F.col("side") == 1, F.col("first_0")).otherwise(F.col("first_2"))
-    pairs = (
-        varied.join(earliest, "key").withColumn("other", other).where(F.col("other.place") < F.col("place"))
-        .groupBy("line").agg(F.min("other").alias("other"))
-        .select("line", F.col("other.place").alias("near"), F.col("other.line").alias("other"))
-    )
-    texts = candidates.select("line", "text")
-    both = pairs.join(texts, "line").join(texts.select(F.col("line").alias("other"), F.col("text").alias("other_text")), "other")
+        first(0).alias("whole"), first(1).alias("longer"), first(2).alias("changed"), F.max("number").alias("last")
+    ).where(F.least("whole", "longer", "changed") < F.col("last"))
+    other = F.when(F.col("side") == 0, F.col("longer")).when(F.col("side") == 1, F.col("whole")).otherwise(F.col("changed"))
+    pairs = varied.join(earliest, "key").select("number", other.alias("near")).where("near < number").groupBy("number").agg(F.min("near").alias("near"))
+    near_texts = candidates.select(F.col("number").alias("near"), F.col("text").alias("near_text"))
+    both = pairs.join(candidates, "number").join(near_texts, "near").select("line", "near", "text", "near_text")
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist())
+            texts = zip(batch.column("text").to_pylist(), batch.column("near_text").to_pylist())
             right = pa.array([one_word_apart(words_of(a), words_of(b)) for a, b in texts], pa.bool_())
             yield batch.select(["line", "near"]).filter(right)
 
-    return both.select("line", "near", "text", "other_text").mapInArrow(verify, f"line binary, near {place}")
+    return both.mapInArrow(verify, "line bigint, near bigint")
 
 
 def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -173,19 +167,22 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
     folder = work_dir(spark, "line-dedup")
-    number_lines(texts).write.parquet(f"{folder}/places")
-    places = spark.read.parquet(f"{folder}/places")
+
+    def kept(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    places = kept("places", number_lines(texts))
+    wanted = kept("wanted", lines_sharing_halves(places))
+    near = near_repeats(kept("candidates", read_lines(texts, wanted)))
+    near = near.join(wanted.select(F.col("number").alias("near"), F.col("place").alias("near_place")), "near").select("line", "near_place")
     place = F.struct("id", "line_no")
-    places.groupBy("line").agg(F.min(place).alias("place"), F.first("halves").alias("halves")).write.parquet(f"{folder}/lines")
-    lines = spark.read.parquet(f"{folder}/lines")
-    near_candidates(texts, lines).write.parquet(f"{folder}/candidates")
-    near = near_repeats(spark.read.parquet(f"{folder}/candidates"))
-    firsts = lines.select("line", "place").join(near, "line", "left")
+    firsts = places.groupBy("line").agg(F.min(place).alias("first_place")).join(near, "line", "left")
     # A line with an earlier near copy goes wherever it stands; any other stays at its first place.
     return (
         places.select("id", "line_no", "line").join(firsts, "line")
-        .where(F.col("near").isNotNull() | (place > F.col("place")))
-        .select("id", "line_no", F.coalesce("near", "place").alias("first"))
+        .where(F.col("near_place").isNotNull() | (place > F.col("first_place")))
+        .select("id", "line_no", F.coalesce("near_place", "first_place").alias("first"))
         .select("id", "line_no", F.col("first.id").alias("first_id"), F.col("first.line_no").alias("first_line_no"))
         .distinct()
     )
@@ -214,6 +211,9 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     return done.where("left IS NULL OR trim(left) != ''").select(*columns)
 
 
-def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without the lines that repeat earlier ones."""
-    return drop_repeated_lines(spark.read.parquet(f"{root}/documents.parquet"))
+def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines to drop from each document: how many, and their numbers with the place that each repeats."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    repeated = find_repeated_lines(docs).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("line_no", "first_id", "first_line_no"))).alias("repeats"))
+    every = docs.select("doc_id").join(repeated, F.col("doc_id") == F.col("id"), "left")
+    return every.select("doc_id", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeated"), "repeats")

@@ -28,7 +28,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
-LOCAL_PHONE = re.compile(r"(?<![0-9+().-])\(?0?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9.-])")
+LOCAL_PHONE = re.compile(r"(?<![0-9+().-])(?<![0-9][ ])\(?0?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![ .-]?[0-9])")
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
 #: Words that make a kind likelier when they stand near a span.
@@ -104,6 +104,7 @@ def find_likely(text: str, taken: list[Span]) -> Iterator[Span]:
             near = text[max(0, start - CONTEXT_CHARS) : start] + " " + text[end : end + CONTEXT_CHARS]
             confirmed = checksum is None or checksum(re.sub("[ -]", "", m[0]))
             if confirmed and score + 0.4 * (checksum is not None) + 0.4 * bool(CONTEXT[kind].search(near)) >= MIN_SCORE:
+                covered[start:end] = b"\1" * (end - start)
                 yield kind, start, end
 
 

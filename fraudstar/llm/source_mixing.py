@@ -45,10 +45,9 @@ def repetition_rates(docs: DataFrame, source_column: str, weights: dict[str | No
     else:
         given = spark.createDataFrame(list(weights.items()), "target string, weight double")
         rows = rows.join(given, F.col("source").cast("string").eqNullSafe(F.col("target")), "left").na.fill(0.0, ["weight"])
-    totals = rows.agg(F.sum("weight").alias("all_weight"), F.sum("n_rows").alias("all_rows"))
-    wanted = F.col("all_rows") if size is None else F.lit(size)
-    rate = F.when(F.col("all_weight") > 0, F.col("weight") / F.col("all_weight") * wanted / F.col("n_rows")).otherwise(0.0)
-    return rows.join(F.broadcast(totals)).select("source", rate.alias("rate"))
+    weight, present = rows.agg(F.sum("weight"), F.sum("n_rows")).first()
+    scale = (present if size is None else size) / weight if weight else 0.0
+    return rows.select("source", (F.col("weight") * scale / F.col("n_rows")).alias("rate"))
 
 
 def mix_sources(

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudstar.sources.storage import checkpoint_root
+
 # Number of hash buckets for keys whose order is free.
 HASH_BUCKETS = 1024
 
@@ -45,15 +47,16 @@ def ordered_keys(df: DataFrame, col: str, name: str) -> DataFrame:
     sorted partition a value's position comes from ``monotonically_increasing_id`` minus the
     partition's base; each partition's offset is the number of values in the partitions before
     it, from a small aggregate with one row per partition, broadcast back.  The numbering and the
-    offsets read the same sorted shuffle output, and the ids are the values' ranks, so the same
+    offsets read the same checkpoint of the sorted values, and the ids are the values' ranks, so the same
     input gives the same keys however it is partitioned or ordered.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.select(col).orderBy(F.asc_nulls_first(col))
     tagged = ordered.select(
         col,
         F.spark_partition_id().alias("__part"),
         F.monotonically_increasing_id().alias("__mono"),
-    ).withColumn("__pos", F.col("__mono") - F.shiftleft(F.col("__part").cast("bigint"), 33))
+    ).withColumn("__pos", F.col("__mono") - F.shiftleft(F.col("__part").cast("bigint"), 33)).checkpoint()
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))

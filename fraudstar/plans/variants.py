@@ -89,11 +89,11 @@ def fact_distinct_fanout(spark: SparkSession, root: str) -> DataFrame:
     ).select(*[holder_spellings[c] for c in CARDHOLDER_KEY], "customer_matches")
     merchant_spellings = lines.select(*MERCHANT_KEY).distinct()
     merchant_counts = merchant_spellings.join(
-        F.broadcast(merchants),
+        merchants,
         [text_key(merchant_spellings["merchant"]) == merchants["m0"],
          text_key(merchant_spellings["category"]) == merchants["m1"]],
     ).select(*[merchant_spellings[c] for c in MERCHANT_KEY], "merchant_matches")
-    joined = lines.join(holder_counts, CARDHOLDER_KEY).join(F.broadcast(merchant_counts), MERCHANT_KEY)
+    joined = lines.join(holder_counts, CARDHOLDER_KEY).join(merchant_counts, MERCHANT_KEY)
     return joined.select(
         "src_file", "row_idx", "trans_num",
         (F.col("customer_matches") * F.col("merchant_matches")).cast("bigint").alias("copies"),

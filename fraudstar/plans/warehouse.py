@@ -146,8 +146,7 @@ def fact_table(lines: DataFrame, customers: DataFrame, merchants: DataFrame) ->
         loadable.select(*MERCHANT_KEY).distinct(), merchants,
         [("merchant", "merchant_name"), ("category", "category")], "merchant_id",
     )
-    # The merchant map is bounded by the fixed merchant dimension, so it is broadcast.
-    joined = loadable.join(cust_map, CARDHOLDER_KEY).join(F.broadcast(merch_map), MERCHANT_KEY)
+    joined = loadable.join(cust_map, CARDHOLDER_KEY).join(merch_map, MERCHANT_KEY)
     return joined.select(
         "transaction_id", "customer_id", "merchant_id", date_key("__t").alias("date_id"),
         F.col("amt").cast("decimal(10,2)").alias("amount"), "trans_num",

@@ -19,6 +19,7 @@ CSV_READ_OPTIONS = {
     "enforceSchema": "true",
     "escape": '"',
     "mode": "FAILFAST",
+    "multiLine": "true",  # quoted fields may hold line breaks; each file is then read by one task
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -42,7 +43,7 @@ def append_staging(df: DataFrame, staging_path: str) -> int:
 
 
 def ingest_csv(spark: SparkSession, csv_path: str, staging_path: str) -> tuple[int, DataFrame]:
-    """Load the CSV files at ``csv_path`` into staging; (rows added, the appended rows)."""
+    """Load the CSV files at ``csv_path`` into staging; (rows added, those rows alone)."""
     rows = read_transactions_csv(spark, csv_path)
     added = append_staging(rows, staging_path)
-    return added, spark.read.parquet(staging_path)
+    return added, rows

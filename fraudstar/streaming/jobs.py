@@ -39,6 +39,9 @@ from fraudstar.sources.storage import TableSet
 # Lines later than this after the end of their hour are set aside as late.
 LATE_AFTER = "48 hours"
 
+LINE_KEY = ["src_file", "row_idx"]
+"""What tells delivered lines apart; a file that was delivered twice repeats them."""
+
 # State partitions of the stateful queries.  Their state is one row per hour, category spelling
 # or alerted transaction, and batches reach it already reduced, so a few partitions serve these
 # volumes; the default shuffle partition count would open hundreds of near-empty state stores
@@ -59,8 +62,12 @@ def _state_partitions(spark: SparkSession, n: int):
 
 
 def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """The delivered lines under ``landing`` as a stream, files read oldest first."""
-    reader = spark.readStream.schema(RAW).format("parquet").option("latestFirst", "false")
+    """The delivered lines under ``landing`` as a stream, files read oldest first.
+
+    By default the file source passes over files a week older than the newest one it has read;
+    deliveries can be later than that, so the limit is lifted.
+    """
+    reader = spark.readStream.schema(RAW).format("parquet").option("latestFirst", "false").option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.load(landing)
@@ -91,7 +98,7 @@ def ingest_staging(spark: SparkSession, landing: str, staging: str, checkpoint:
     """Ingest all files delivered so far into ``staging``; returns the staging lines."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _batch_partition(batch.dropDuplicates(["src_file", "row_idx"]), staging, batch_id)
+        _batch_partition(batch.dropDuplicates(LINE_KEY), staging, batch_id)
 
     q = (
         delivered_lines(spark, landing, files_per_batch)
@@ -112,7 +119,8 @@ HOURLY_COLUMNS = ["window_start", "window_end", "lines", "fraud_lines", "revenue
 def _hourly_lines(lines: DataFrame) -> DataFrame:
     t = parse_trans_time("trans_datetime")
     timed = lines.withColumn("__t", t).where(F.col("__t").isNotNull())
-    start = F.date_trunc("hour", F.col("__t")).cast("timestamp_ntz")
+    # By subtraction, as truncating goes through the session's time zone and its daylight-saving gaps.
+    start = F.expr("__t - make_dt_interval(0, 0, minute(__t), second(__t))")
     with_window = timed.withColumn("window_start", start).withColumn(
         "window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")
     )
@@ -124,7 +132,7 @@ def _hourly_lines(lines: DataFrame) -> DataFrame:
 def hourly_fraud_kpis(spark: SparkSession, landing: str, target: str, late_table: str, checkpoint: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Hourly lines, fraud lines and revenue of timely lines, with late lines counted apart."""
-    lines = _hourly_lines(delivered_lines(spark, landing, files_per_batch))
+    lines = _hourly_lines(delivered_lines(spark, landing, files_per_batch).dropDuplicates(LINE_KEY))
     timely = ~F.col("late")
     hourly = lines.groupBy("window_start", "window_end").agg(
         F.sum(timely.cast("int")).alias("lines"),
@@ -194,7 +202,7 @@ CATEGORY_TOTAL_COLUMNS = ["category", "lines", "revenue", "fraud_lines", "fraud_
 def category_totals(spark: SparkSession, landing: str, target: str, checkpoint: str,
                     files_per_batch: int | None = None) -> DataFrame:
     """Running lines, revenue, fraud lines and fraud loss per category group."""
-    lines = delivered_lines(spark, landing, files_per_batch)
+    lines = delivered_lines(spark, landing, files_per_batch).dropDuplicates(LINE_KEY)
     fraud = F.col("is_fraud") == 1
     per_spelling = lines.groupBy("category").agg(
         F.count(F.lit(1)).alias("lines"),

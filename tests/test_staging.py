@@ -36,7 +36,8 @@ def test_csv_binds_by_position_and_keeps_bytes(spark, tmp_root):
     assert first.zip == "01234" and first.lat == 30.5
     assert [r for r in rows if r.last_name is None]
     added_again, staged_again = csv_source.ingest_csv(spark, folder, os.path.join(tmp_root, "staging"))
-    assert added_again == 2 and staged_again.count() == 4
+    assert added_again == 2 and staged_again.count() == 2
+    assert spark.read.parquet(os.path.join(tmp_root, "staging")).count() == 4
 
 
 def test_csv_missing_path_fails(spark, tmp_root):

@@ -80,13 +80,13 @@ def test_category_totals_and_hourly_kpis(spark, tmp_root):
     _land(landing, files)
     totals = jobs.category_totals(spark, landing, f"{tmp_root}/totals", f"{tmp_root}/ck", files_per_batch=2)
     got = {r.category: (r.lines, r.revenue, r.fraud_lines, r.fraud_loss) for r in totals.collect()}
-    assert got == {"FOOD ": (3, D("24.00"), 2, D("14.00")), "grocery_instore": (3, D("20.00"), 1, D("5.00"))}
+    assert got == {"FOOD ": (2, D("17.00"), 1, D("7.00")), "grocery_instore": (3, D("20.00"), 1, D("5.00"))}
     hourly = jobs.hourly_fraud_kpis(spark, landing, f"{tmp_root}/hourly", f"{tmp_root}/late", f"{tmp_root}/ck2",
                                     files_per_batch=2).collect()
     assert len(hourly) == 1
     h = hourly[0]
     # Every valid line is at 2019-03-07 09:05:01; f3 arrives 11 days later and is late.
-    assert (h.lines, h.fraud_lines, h.late_lines) == (4, 2, 1)
+    assert (h.lines, h.fraud_lines, h.late_lines) == (3, 1, 1)
     assert spark.read.parquet(f"{tmp_root}/late").count() == 1
 
 
@@ -99,3 +99,24 @@ def test_alerts_are_not_repeated_after_a_restart(spark, tmp_root):
     _land(landing, files[1:])
     alerts = jobs.fraud_alerts(spark, landing, f"{tmp_root}/alerts", f"{tmp_root}/ck", files_per_batch=1).collect()
     assert sorted(r.trans_num for r in alerts) == ["a", "b"]
+
+
+def test_a_file_that_lands_days_after_newer_ones_is_read(spark, tmp_root):
+    files = _files()
+    landing = os.path.join(tmp_root, "landing")
+    _land(landing, files[2:])
+    jobs.ingest_staging(spark, landing, f"{tmp_root}/staging", f"{tmp_root}/ck", files_per_batch=1)
+    _land(landing, files[:2])
+    staged = jobs.ingest_staging(spark, landing, f"{tmp_root}/staging", f"{tmp_root}/ck", files_per_batch=1)
+    assert {r.src_file for r in staged.select("src_file").distinct().collect()} == {"f1.csv", "f2.csv", "f3.csv"}
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Clocks in New York skip from 2:00 to 3:00 on that day.
+        line = spark.createDataFrame([raw_line(trans_datetime="2019-03-10 02:30:00")], RAW)
+        assert jobs._hourly_lines(line).first().window_start == dt.datetime(2019, 3, 10, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -10,7 +10,7 @@ the category grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudstar.functions.measures import (
@@ -156,20 +156,51 @@ def amount_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy(F.asc_nulls_first("category"))
 
 
-def fraud_rate_wilson_interval(spark: SparkSession, root: str, z: float = WILSON_Z) -> DataFrame:
-    """Fraud rate per category with a Wilson score interval at normal quantile ``z``."""
-    agg = _per_category(open_star(spark, root), [TXN_COUNT, FRAUD_COUNT])
-    n = F.col("txn_count").cast("double")
-    p = F.col("fraud_count").cast("double") / n
+def wilson_interval(successes: Column, trials: Column, z: float = WILSON_Z) -> tuple[Column, Column]:
+    """Ends of the Wilson score interval of a rate at normal quantile ``z``."""
+    n = trials.cast("double")
+    p = successes.cast("double") / n
     z2 = z * z
     centre = p + z2 / (2 * n)
     half = z * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n))
-    denom = 1 + z2 / n
+    return (centre - half) / (1 + z2 / n), (centre + half) / (1 + z2 / n)
+
+
+def fraud_rate_wilson_interval(spark: SparkSession, root: str, z: float = WILSON_Z) -> DataFrame:
+    """Fraud rate per category with a Wilson score interval at normal quantile ``z``."""
+    agg = _per_category(open_star(spark, root), [TXN_COUNT, FRAUD_COUNT])
+    low, high = wilson_interval(F.col("fraud_count"), F.col("txn_count"), z)
     return agg.select(
         "category",
         count("txn_count").alias("txn_count"),
         count("fraud_count").alias("fraud_count"),
-        p.alias("fraud_rate"),
-        ((centre - half) / denom).alias("wilson_low"),
-        ((centre + half) / denom).alias("wilson_high"),
+        (F.col("fraud_count").cast("double") / F.col("txn_count").cast("double")).alias("fraud_rate"),
+        low.alias("wilson_low"),
+        high.alias("wilson_high"),
     ).orderBy(F.asc_nulls_first("category"))
+
+
+def merchant_fraud_rate_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Each merchant's monthly fraud rate against all its earlier months; a shift is significant
+    if the Wilson intervals of the two rates don't touch."""
+    star = open_star(spark, root)
+    per_second = star.fact.where("merchant_id IS NOT NULL AND date_id IS NOT NULL").groupBy("merchant_id", "date_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_fraud") == 1).alias("k")
+    )
+    months = star.date.select("date_id", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).dropna()
+    monthly = per_second.join(months, "date_id").groupBy("merchant_id", "year", "month").agg(
+        F.sum("n").alias("txn_count"), F.sum("k").alias("fraud_count")
+    )
+    earlier = Window.partitionBy("merchant_id").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
+    compared = monthly.join(star.merchant.select("merchant_id", "merchant_name"), "merchant_id").select(
+        "merchant_id", "merchant_name", "year", "month", "txn_count", "fraud_count",
+        *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"prior_{c}") for c in ("txn_count", "fraud_count")),
+        (F.col("fraud_count") / F.col("txn_count")).alias("fraud_rate"),
+    )
+    prior = F.when(F.col("prior_txn_count") > 0, F.col("prior_txn_count"))
+    low, high = wilson_interval(F.col("fraud_count"), F.col("txn_count"))
+    prior_low, prior_high = wilson_interval(F.col("prior_fraud_count"), prior)
+    return compared.select(
+        "*", (F.col("fraud_rate") - F.col("prior_fraud_count") / prior).alias("rate_change"),
+        ((low > prior_high) | (high < prior_low)).alias("significant"),
+    )

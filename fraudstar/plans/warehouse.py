@@ -21,6 +21,8 @@ Plans:
 
 from __future__ import annotations
 
+import functools
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -210,13 +212,30 @@ def fact_transactions_build(spark: SparkSession, root: str, output: str | None =
 
 
 def fact_left_out(lines: DataFrame) -> DataFrame:
-    """How many lines the fact build leaves out, and why (one row per reason)."""
-    reason = (
-        F.when(F.col("first_name").isNull() | F.col("last_name").isNull() | F.col("street").isNull(), "no_cardholder")
-        .when(F.col("merchant").isNull() | F.col("category").isNull(), "no_merchant")
-        .when(parse_trans_time("trans_datetime").isNull(), "no_valid_time")
-    )
-    return lines.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("lines")).where(F.col("reason").isNotNull())
+    """What the fact load does with ``lines``: how many are loaded or left out, and for which reasons.
+
+    One row per outcome, counted in one pass; a line that lacks several things counts under each.
+    """
+    required = ["first_name", "last_name", "street", "merchant", "category"]
+    outcomes = {f"null_{c}": F.col(c).isNull() for c in [*required, "trans_datetime"]}
+    outcomes["bad_trans_datetime"] = F.col("trans_datetime").isNotNull() & parse_trans_time("trans_datetime").isNull()
+    left_out = functools.reduce(operator.or_, outcomes.values())
+    outcomes = {"staged": F.lit(True), "loaded": ~left_out, "left_out": left_out} | outcomes
+    counts = lines.agg(*(
+        F.struct(
+            F.lit(name).alias("outcome"),
+            F.count_if(met).alias("lines"),
+            F.count_if(met & (F.col("is_fraud") == 1)).alias("fraud_lines"),
+            F.coalesce(F.sum(F.when(met, F.col("amt"))), F.lit(0)).cast("decimal(20,2)").alias("amount"),
+        ).alias(name)
+        for name, met in outcomes.items()
+    ))
+    return counts.select(F.inline(F.array(*outcomes)))
+
+
+def fact_left_out_report(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts for every delivered line in the fact load."""
+    return fact_left_out(read_raw(spark, root))
 
 
 def surrogate_key_assignment(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_fact_rows_plus_left_out_lines_equal_staged_lines(spark, data_dir, tmp_r
     root = f"{data_dir}/sf0.01"
     raw = read_raw(spark, root)
     fact = warehouse.fact_transactions_build(spark, root, f"{tmp_root}/star")
-    left_out = warehouse.fact_left_out(raw).agg(F.sum("lines")).first()[0] or 0
+    left_out = warehouse.fact_left_out(raw).where("outcome = 'left_out'").first().lines
     assert fact.count() + left_out == raw.count()
 
 

@@ -62,8 +62,9 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
-    def features(self, counts: np.ndarray) -> np.ndarray:
-        weighted = np.log1p(counts) * self.idf
+    def features(self, counts: np.ndarray, buckets: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Unit-length TF-IDF weights of ``counts``, which are those of ``buckets``."""
+        weighted = np.log1p(counts) * self.idf[buckets]
         return weighted / (np.sqrt(weighted @ weighted) or 1.0)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -83,8 +84,12 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum()
 
 
-def train(examples: list[tuple[np.ndarray, int]], n_languages: int) -> np.ndarray:
-    """Weights by follow-the-regularised-leader; each example has its features and its language's number."""
+Example = tuple[np.ndarray, np.ndarray, int]
+"""A text's buckets, their features, and the number of its language."""
+
+
+def train(examples: list[Example], n_languages: int) -> np.ndarray:
+    """Weights by follow-the-regularised-leader."""
     z, n = np.zeros((BUCKETS, n_languages)), np.zeros((BUCKETS, n_languages))
 
     def weights(rows: np.ndarray | slice) -> np.ndarray:
@@ -92,9 +97,8 @@ def train(examples: list[tuple[np.ndarray, int]], n_languages: int) -> np.ndarra
         return np.where(np.abs(z[rows]) <= L1, 0.0, pull / ((BETA + np.sqrt(n[rows])) / ALPHA + L2))
 
     for _ in range(EPOCHS):
-        for features, language in examples:
-            rows = np.flatnonzero(features)
-            now, x = weights(rows), features[rows]
+        for rows, x, language in examples:
+            now = weights(rows)
             error = softmax(x @ now)
             error[language] -= 1
             gradient = x[:, None] * error
@@ -159,22 +163,29 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     share = F.coalesce(*(F.when(F.col("lang") == r.lang, r.share) for r in sizes)) if sizes else F.lit(0.0)
     sample = labelled.where(place < share)
 
+    def packed(counts: np.ndarray) -> bytes:
+        used = np.flatnonzero(counts)
+        return np.stack([used, np.minimum(counts[used], 65535)]).astype(np.uint16).tobytes()
+
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
             rows = [(lang, counts) for lang, text in zip(part.column("lang").to_pylist(), texts) if (counts := gram_counts(text)) is not None]
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array([lang for lang, _ in rows], pa.string()),
-                "counts": pa.array([np.minimum(counts, 65535).astype(np.uint16).tobytes() for _, counts in rows], pa.binary()),
+                "counts": pa.array([packed(counts) for _, counts in rows], pa.binary()),
             })
 
     rows = sorted((languages.index(r.lang), bytes(r.counts)) for r in sample.mapInArrow(vectors, "lang string, counts binary").toLocalIterator())
     model = LanguageModel(languages if rows else [], np.log((1 + n_texts) / (1 + frequency)) + 1, np.zeros((BUCKETS, len(languages))))
     order = np.random.default_rng(0).permutation(len(rows))
-    examples = [(model.features(np.frombuffer(rows[i][1], np.uint16)).astype(np.float32), rows[i][0]) for i in order]
+    examples: list[Example] = []
+    for language, packed_counts in (rows[i] for i in order):
+        used, counts = np.frombuffer(packed_counts, np.uint16).reshape(2, -1)
+        examples.append((used, model.features(counts.astype(np.float32), used).astype(np.float32), language))
     unseen = examples[::5] if len(examples) >= 50 else []
     model.weights = train([e for i, e in enumerate(examples) if i % 5 or not unseen], len(languages))
     if unseen:
-        model.temperature = calibrate(np.stack([x for x, _ in unseen]) @ model.weights, np.array([k for _, k in unseen]))
+        model.temperature = calibrate(np.stack([x @ model.weights[used] for used, x, _ in unseen]), np.array([k for *_, k in unseen]))
     return model
 
 

@@ -3,6 +3,8 @@
 import datetime as dt
 
 from fraudstar.plans import monitoring
+from fraudstar.plans.segments import card_profiles
+from fraudstar.sources.schemas import RAW
 from helpers import raw_line, write_raw
 from test_risk import current_pandas
 
@@ -37,3 +39,11 @@ def test_spike_needs_baseline_and_volume(spark, tmp_root):
     write_raw(spark, tmp_root, lines)
     spikes = monitoring.merchant_hourly_spikes(spark, tmp_root).collect()
     assert [(r.merchant, r.hour_start, r.lines) for r in spikes] == [("Test Shop", dt.datetime(2019, 5, 11, 15), 8)]
+
+
+def test_segment_profiles_count_each_transaction_once(spark, tmp_root):
+    lines = [raw_line(trans_num="a", row_idx=0, category="shop_web"), raw_line(trans_num="a", row_idx=1, category="shop_web"),
+             raw_line(trans_num="b", row_idx=2, category="food")]
+    spark.createDataFrame(lines, RAW).write.parquet(f"{tmp_root}/card_txn_raw.parquet")
+    profile = card_profiles(spark, tmp_root).first()
+    assert (profile.lines, profile.web_share, profile.categories) == (2, 0.5, 2)

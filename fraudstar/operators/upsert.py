@@ -1,47 +1,35 @@
-"""Upserting the current version of each transaction into a table, touching only what changes.
-
-The table is partitioned into hash buckets of trans_num.  A merge reads only the buckets its
-updates fall in (the bucket join prunes the others), reduces them together with the updates to
-the latest version per trans_num, materialises the result in the shared checkpoint folder, and
-overwrites exactly those buckets.  Replaying a merge, or merging the same lines again, leaves the
-table unchanged, because the latest-version reduction is idempotent; a merge that stops midway
-is completed by running it again.
+"""A table with the current version of each transaction, kept up to date at the cost of what changes.
+
+A merge appends the latest versions among its lines, and readers reduce the table to the latest
+version per trans_num.  Lines that come again change nothing, so a merge that stopped at any point is
+simply repeated.  ``compact`` publishes the reduced table in place of the grown one; run it now and then
+from the job that merges.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from fraudstar.operators.latest import LATEST_COLUMNS, latest_versions
-from fraudstar.sources.storage import checkpoint_root, exists
-
-# Buckets of the current-version table; a merge rewrites only the buckets it touches.
-UPSERT_BUCKETS = 64
 
+from fraudstar.operators.latest import latest_versions
+from fraudstar.sources.storage import TableSet
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("trans_num"), F.lit(buckets)).cast("int")
+TABLE = "versions"
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LATEST_COLUMNS)
+    """The latest version per trans_num of all lines merged into the table at ``path``."""
+    return latest_versions(TableSet(spark, path).read(TABLE))
 
 
-def merge_into_current(spark: SparkSession, updates: DataFrame, path: str, buckets: int = UPSERT_BUCKETS) -> None:
+def merge_into_current(spark: SparkSession, updates: DataFrame, path: str) -> None:
     """Upsert the latest versions in ``updates`` into the current-version table at ``path``."""
-    checkpoint_root(spark)
-    incoming = latest_versions(updates).withColumn("bucket", _bucket(buckets))
-    if exists(spark, path):
-        touched = incoming.select("bucket").distinct()
-        current = spark.read.parquet(path).join(F.broadcast(touched), "bucket")
-        incoming = latest_versions(current.drop("bucket").unionByName(incoming.drop("bucket"))).withColumn(
-            "bucket", _bucket(buckets)
-        )
-    merged = incoming.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    table = TableSet(spark, path)
+    if table.version() is None:
+        table.commit({TABLE: latest_versions(updates)})
+    else:
+        table.append(TABLE, latest_versions(updates))
+
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Leave replaced versions behind; readers of the table before it are not disturbed."""
+    TableSet(spark, path).commit({TABLE: read_current(spark, path)})

@@ -14,8 +14,8 @@ from fraudstar.functions.calendar import parse_trans_time
 from fraudstar.functions.geo import haversine_km
 from fraudstar.functions.measures import rate_pct
 from fraudstar.functions.text import text_key, with_group_label, with_group_labels
-from fraudstar.operators.latest import latest_versions
 from fraudstar.operators.upsert import merge_into_current, read_current
+from fraudstar.sources.storage import work_dir
 from fraudstar.sources.tables import read_raw
 
 CARDHOLDER_KEY = ["first_name", "last_name", "street"]
@@ -106,17 +106,16 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy(F.asc_nulls_first("lateness_days"))
 
 
-def staging_latest_by_trans_num(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of every transaction: its latest delivered line."""
-    return latest_versions(read_raw(spark, root))
+def staging_latest_by_trans_num(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The current version of every transaction: its latest delivered line, merged into ``target``."""
+    return merge_latest(spark, read_raw(spark, root), target or work_dir(spark, "current-versions"))
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
     """Upsert delivered lines into the current-version table at ``target`` by trans_num.
 
-    New transaction numbers are inserted and later versions replace earlier ones; only the hash
-    buckets the updates fall in are rewritten, and merging the same lines again changes
-    nothing.  Returns the table after the merge.
+    New transaction numbers are inserted and later versions replace earlier ones; merging the same
+    lines again changes nothing.  Returns the table after the merge.
     """
     merge_into_current(spark, updates, target)
     return read_current(spark, target)

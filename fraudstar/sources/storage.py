@@ -2,8 +2,8 @@
 
 Scratch and output folders live under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), never on a machine-local path: every executor must see them and
-they must survive the loss of an executor.  Only when the session names no checkpoint folder,
-as in a local test session, is one made here.
+they must survive the loss of an executor.  A session that names no checkpoint folder works under
+its warehouse folder, which must be shared as well.
 
 ``TableSet`` replaces a set of tables together.  Each commit writes every table into a new
 version folder and only then appends one row to a manifest; readers open the newest version
@@ -87,8 +87,19 @@ class TableSet:
             raise FileNotFoundError(f"no published version under {self.path}")
         return f"{self.path}/version-{v:06d}"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root()}/{name}.parquet")
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """Table ``name`` of ``version`` (default: the newest).  To read several tables of one
+        version, ask for ``version()`` once and name it each time."""
+        return self.spark.read.parquet(f"{self.root(version)}/{name}.parquet")
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to table ``name`` of the newest version, for tables whose readers expect this."""
+        df.write.mode("append").parquet(f"{self.root()}/{name}.parquet")
+
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The folders of all versions but the newest ``keep``.  Nothing here deletes them: a reader may
+        still be at work, so the storage's own clean-up should remove them once they are old enough."""
+        return [self.root(v) for v in range(1, (self.version() or 0) - keep + 1)]
 
     def begin(self) -> int:
         """The number of the next version; its folder is invisible to readers until published.

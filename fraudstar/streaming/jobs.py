@@ -2,29 +2,23 @@
 
 Delivered files land in one folder; Structured Streaming's file source reads each file once,
 oldest first, and records its progress in the query's checkpoint, so a restart resumes after
-the last committed batch without losing or repeating a file.  Every sink is idempotent per
-batch: a batch replayed after a failure writes exactly what its first attempt wrote.
-
-- ``ingest_staging``: each batch's lines, once per (src_file, row_idx), into a staging folder
-  partitioned by batch id (a replay overwrites its own partition).
-- ``hourly_fraud_kpis``: a stateful aggregation per transaction hour in update mode; each
-  batch replaces the changed hours in a versioned result table.  Lines arriving more than 48
-  hours after their hour ends are counted as late and written to a side table.
-- ``upsert_latest``: merges each batch into the current-version table by trans_num, rewriting
-  only the hash buckets the batch touches.
-- ``category_totals``: running totals per exact category spelling, kept in Spark state, and
-  after each batch a published table of totals merged per category group.
-- ``fraud_alerts``: one alert per transaction number, from its first flagged line, through a
-  stateful operator keyed by transaction number.
-
-State stays small: hours and category spellings are bounded by the fixed time span and
-category list; the alert feed keeps one flag per alerted number (a small share of all lines)
-and each batch looks up only its own numbers.
+the last committed batch.  A line repeats only within its file, so each batch drops its own repeats
+and no state grows with the lines read.  A batch that is replayed after a failure writes exactly
+what its first attempt wrote, so every job counts each line once across restarts.
+
+- ``ingest_staging``: each batch's lines into a staging folder partitioned by batch.
+- ``hourly_fraud_kpis``: each batch's sums per transaction hour, added up when read.  Lines
+  arriving more than 48 hours after their hour ends are late: counted apart and set aside.
+- ``upsert_latest``: merges each batch into the current-version table by trans_num.
+- ``category_totals``: running totals per category, published after each batch.
+- ``fraud_alerts``: one alert per transaction number, from its first flagged line.
+
+What a job writes belongs to its checkpoint: a new checkpoint needs new output folders.
 """
 
 from __future__ import annotations
 
-import contextlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +26,10 @@ from pyspark.sql import functions as F
 from fraudstar.functions.calendar import parse_trans_time
 from fraudstar.functions.measures import loss, money
 from fraudstar.functions.text import group_texts
-from fraudstar.operators.upsert import merge_into_current, read_current
+from fraudstar.operators.latest import VERSION_ORDER
+from fraudstar.operators.upsert import compact, merge_into_current, read_current
 from fraudstar.sources.schemas import RAW
-from fraudstar.sources.storage import TableSet
+from fraudstar.sources.storage import TableSet, exists
 
 # Lines later than this after the end of their hour are set aside as late.
 LATE_AFTER = "48 hours"
@@ -42,23 +37,8 @@ LATE_AFTER = "48 hours"
 LINE_KEY = ["src_file", "row_idx"]
 """What tells delivered lines apart; a file that was delivered twice repeats them."""
 
-# State partitions of the stateful queries.  Their state is one row per hour, category spelling
-# or alerted transaction, and batches reach it already reduced, so a few partitions serve these
-# volumes; the default shuffle partition count would open hundreds of near-empty state stores
-# per batch.
-STATE_PARTITIONS = 8
-
-
-@contextlib.contextmanager
-def _state_partitions(spark: SparkSession, n: int):
-    """Start a stateful query with ``n`` state partitions (fixed in its checkpoint from then on)."""
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
+COMPACT_EVERY = 100
+"""Batches after which the current-version table is rewritten without its replaced versions."""
 
 
 def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -73,13 +53,20 @@ def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int | No
     return reader.load(landing)
 
 
-def _run(query) -> None:
+def _each_batch(lines: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Give ``write`` all lines delivered so far, batch by batch, without repeats."""
+    query = (
+        lines.writeStream.foreachBatch(lambda batch, batch_id: write(batch.dropDuplicates(LINE_KEY), batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Write ``batch`` as partition ``batch_id`` of ``path``, replacing a partial earlier attempt."""
     (
         batch.withColumn("batch_id", F.lit(batch_id))
@@ -90,30 +77,28 @@ def _batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches written to ``path``; no rows before the first."""
+    schema = f"{schema}, batch_id bigint"
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 # --- staging ------------------------------------------------------------------------------------
 
 
 def ingest_staging(spark: SparkSession, landing: str, staging: str, checkpoint: str,
                    files_per_batch: int | None = None) -> DataFrame:
     """Ingest all files delivered so far into ``staging``; returns the staging lines."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _batch_partition(batch.dropDuplicates(LINE_KEY), staging, batch_id)
-
-    q = (
-        delivered_lines(spark, landing, files_per_batch)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    _each_batch(delivered_lines(spark, landing, files_per_batch), checkpoint,
+                lambda batch, batch_id: _write_batch(batch, staging, batch_id))
     return spark.read.parquet(staging).drop("batch_id")
 
 
 # --- hourly KPIs ----------------------------------------------------------------------------------
 
-HOURLY_COLUMNS = ["window_start", "window_end", "lines", "fraud_lines", "revenue", "late_lines"]
+HOURLY_SCHEMA = (
+    "window_start timestamp_ntz, lines bigint, fraud_lines bigint, revenue decimal(20,2), late_lines bigint"
+)
 
 
 def _hourly_lines(lines: DataFrame) -> DataFrame:
@@ -132,44 +117,27 @@ def _hourly_lines(lines: DataFrame) -> DataFrame:
 def hourly_fraud_kpis(spark: SparkSession, landing: str, target: str, late_table: str, checkpoint: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Hourly lines, fraud lines and revenue of timely lines, with late lines counted apart."""
-    lines = _hourly_lines(delivered_lines(spark, landing, files_per_batch).dropDuplicates(LINE_KEY))
     timely = ~F.col("late")
-    hourly = lines.groupBy("window_start", "window_end").agg(
-        F.sum(timely.cast("int")).alias("lines"),
-        F.sum((timely & (F.col("is_fraud") == 1)).cast("int")).alias("fraud_lines"),
-        F.sum(F.when(timely, F.col("amt"))).alias("revenue"),
-        F.sum(F.col("late").cast("int")).alias("late_lines"),
-    )
-    table = TableSet(spark, target)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*HOURLY_COLUMNS)
-        if table.version() is not None:
-            kept = table.read("hourly").join(changed.select("window_start"), "window_start", "left_anti")
-            changed = kept.unionByName(changed)
-        table.commit({"hourly": changed})
-
-    late_query = (
-        lines.where("late").drop("__t", "late")
-        .writeStream.format("parquet").option("path", late_table)
-        .option("checkpointLocation", f"{checkpoint}/late")
-        .trigger(availableNow=True).start()
-    )
-    with _state_partitions(spark, STATE_PARTITIONS):
-        kpi_query = (
-            hourly.writeStream.outputMode("update").foreachBatch(upsert)
-            .option("checkpointLocation", f"{checkpoint}/hourly")
-            .trigger(availableNow=True).start()
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines = _hourly_lines(batch)
+        _write_batch(lines.where("late").drop("__t", "late"), late_table, batch_id)
+        sums = lines.groupBy("window_start").agg(
+            F.count_if(timely).alias("lines"),
+            F.count_if(timely & (F.col("is_fraud") == 1)).alias("fraud_lines"),
+            money(F.sum(F.when(timely, F.col("amt")))).alias("revenue"),
+            F.count_if("late").alias("late_lines"),
         )
-    _run(late_query)
-    _run(kpi_query)
-    result = table.read("hourly")
-    return result.select(
-        "window_start", "window_end",
-        F.col("lines").cast("bigint").alias("lines"),
-        F.col("fraud_lines").cast("bigint").alias("fraud_lines"),
-        money("revenue").alias("revenue"),
-        F.col("late_lines").cast("bigint").alias("late_lines"),
+        _write_batch(sums, target, batch_id)
+
+    _each_batch(delivered_lines(spark, landing, files_per_batch), checkpoint, add)
+    return _read_batches(spark, target, HOURLY_SCHEMA).groupBy(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end")
+    ).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("fraud_lines").alias("fraud_lines"),
+        money(F.sum("revenue")).alias("revenue"),
+        F.sum("late_lines").alias("late_lines"),
     )
 
 
@@ -178,121 +146,76 @@ def hourly_fraud_kpis(spark: SparkSession, landing: str, target: str, late_table
 
 def upsert_latest(spark: SparkSession, landing: str, target: str, checkpoint: str,
                   files_per_batch: int | None = None) -> DataFrame:
-    """Keep the current version per trans_num at ``target`` as files arrive; each batch
-    rewrites only the hash buckets of trans_num it touches."""
+    """Keep the current version per trans_num at ``target`` as files arrive."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_into_current(spark, batch, target)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(spark, target)
 
-    q = (
-        delivered_lines(spark, landing, files_per_batch)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-    _run(q)
+    _each_batch(delivered_lines(spark, landing, files_per_batch), checkpoint, merge)
     return read_current(spark, target)
 
 
 # --- category totals ---------------------------------------------------------------------------------
 
-CATEGORY_TOTAL_COLUMNS = ["category", "lines", "revenue", "fraud_lines", "fraud_loss"]
+CATEGORY_MEASURES = ["lines", "revenue", "fraud_lines", "fraud_loss"]
 
 
 def category_totals(spark: SparkSession, landing: str, target: str, checkpoint: str,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Running lines, revenue, fraud lines and fraud loss per category group."""
-    lines = delivered_lines(spark, landing, files_per_batch).dropDuplicates(LINE_KEY)
-    fraud = F.col("is_fraud") == 1
-    per_spelling = lines.groupBy("category").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("amt").alias("revenue"),
-        F.sum(fraud.cast("int")).alias("fraud_lines"),
-        F.sum(F.when(fraud, F.col("amt"))).alias("fraud_loss"),
-    )
+    """Running lines, revenue, fraud lines and fraud loss per category group.
+
+    Each batch publishes the totals before it plus its own as the next version of the tables at
+    ``target``, one row per category, so a batch that was published before is known by its number.
+    """
     table = TableSet(spark, target)
+    fraud = F.col("is_fraud") == 1
+    sums = [
+        F.count(F.lit(1)).alias("lines"), money(F.sum("amt")).alias("revenue"),
+        F.count_if(fraud).alias("fraud_lines"), money(F.sum(F.when(fraud, F.col("amt")))).alias("fraud_loss"),
+    ]
+    merge = [F.sum(c).alias(c) for c in CATEGORY_MEASURES]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("category", "lines", "revenue", "fraud_lines", "fraud_loss")
-        if table.version() is not None:
-            old = table.read("by_spelling").alias("o")
-            kept = old.join(changed.alias("n"), F.col("o.category").eqNullSafe(F.col("n.category")), "left_anti")
-            changed = kept.unionByName(changed)
-        measures = [F.sum(c).alias(c) for c in ["lines", "revenue", "fraud_lines", "fraud_loss"]]
-        merged = group_texts(changed, ["category"], [], measures, measures)
-        table.commit({"by_spelling": changed, "totals": merged})
-
-    with _state_partitions(spark, STATE_PARTITIONS):
-        q = (
-            per_spelling.writeStream.outputMode("update").foreachBatch(publish)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start()
-        )
-    _run(q)
-    totals = table.read("totals")
-    return totals.select(
-        "category",
-        F.col("lines").cast("bigint").alias("lines"),
-        money("revenue").alias("revenue"),
-        F.col("fraud_lines").cast("bigint").alias("fraud_lines"),
-        loss("fraud_loss").alias("fraud_loss"),
-    )
+        before = table.version() or 0
+        if before > batch_id:
+            return
+        totals = batch.groupBy("category").agg(*sums)
+        if before:
+            totals = totals.unionByName(table.read("totals"))
+        merged = group_texts(totals, ["category"], [], merge, merge)
+        table.commit({"totals": merged.select("category", "lines", money("revenue").alias("revenue"), "fraud_lines",
+                                              money("fraud_loss").alias("fraud_loss"))})
+
+    _each_batch(delivered_lines(spark, landing, files_per_batch), checkpoint, publish)
+    return table.read("totals").withColumn("fraud_loss", loss("fraud_loss"))
 
 
 # --- fraud alerts -------------------------------------------------------------------------------------
 
-ALERT_COLUMNS = ["trans_num", "cc_num", "merchant", "amt", "first_flagged_at"]
 ALERT_SCHEMA = (
     "trans_num string, cc_num bigint, merchant string, amt decimal(10,2), first_flagged_at timestamp_ntz"
 )
-ALERT_STATE = "alerted boolean"
-VERSION_ORDER = ["arrived_at", "src_file", "row_idx"]
-
-
-def _first_alert(key, batches, state):
-    """Per transaction number: the first flagged line, once; later flagged lines are ignored."""
-    import pandas as pd
-
-    rows = [b for b in batches]
-    if state.exists:
-        return
-    lines = pd.concat(rows, ignore_index=True).sort_values(VERSION_ORDER)
-    first = lines.iloc[[0]]
-    state.update((True,))
-    yield pd.DataFrame({
-        "trans_num": first["trans_num"].values,
-        "cc_num": first["cc_num"].values,
-        "merchant": first["merchant"].values,
-        "amt": first["amt"].values,
-        "first_flagged_at": first["arrived_at"].values,
-    })
 
 
 def fraud_alerts(spark: SparkSession, landing: str, alerts: str, checkpoint: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """One alert per transaction number, when a line flagged as fraud first arrives.
 
-    Flagged lines (a small share of all lines) are grouped per trans_num into a stateful
-    operator whose state is one flag per alerted number, so a batch looks up only its own
-    numbers.  Within a batch the alert is the flagged line with the least arrival, file and line
-    number; files arrive oldest first, so that is the first flagged delivery overall.  The file
-    sink and the state are both committed with the query's checkpoint: each number is alerted
-    exactly once, also across restarts.
+    Within a batch the alert is the flagged line with the least arrival, file and line number; files
+    are read oldest first, so that is the first flagged delivery overall.  Numbers that an earlier
+    batch alerted (a small share of all lines) are left out.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    flagged = delivered_lines(spark, landing, files_per_batch).where(
-        (F.col("is_fraud") == 1) & F.col("trans_num").isNotNull()
-    ).select("trans_num", "cc_num", "merchant", "amt", *VERSION_ORDER)
-    first = flagged.groupBy("trans_num").applyInPandasWithState(
-        _first_alert, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    with _state_partitions(spark, STATE_PARTITIONS):
-        q = (
-            first.writeStream.format("parquet").option("path", alerts)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(availableNow=True).start()
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        flagged = batch.where((F.col("is_fraud") == 1) & F.col("trans_num").isNotNull())
+        first = flagged.groupBy("trans_num").agg(F.min(F.struct(*VERSION_ORDER, "cc_num", "merchant", "amt")).alias("line"))
+        earlier = _read_batches(spark, alerts, ALERT_SCHEMA).where(F.col("batch_id") < batch_id).select("trans_num")
+        new = first.join(earlier, "trans_num", "left_anti").select(
+            "trans_num", "line.cc_num", "line.merchant", "line.amt", F.col("line.arrived_at").alias("first_flagged_at")
         )
-    _run(q)
-    return spark.read.parquet(alerts).select(*ALERT_COLUMNS)
+        _write_batch(new, alerts, batch_id)
+
+    _each_batch(delivered_lines(spark, landing, files_per_batch), checkpoint, emit)
+    return _read_batches(spark, alerts, ALERT_SCHEMA).drop("batch_id")

@@ -1,6 +1,7 @@
-"""Monitoring views for fraud operations: merchant volume spikes and card time-to-first-fraud.
+"""Monitoring views for fraud operations: merchant volume spikes, card time-to-first-fraud, and how
+monthly figures grow as deliveries arrive.
 
-Both start from the current version of each transaction with a card and a valid time (see
+The first two start from the current version of each transaction with a card and a valid time (see
 ``risk.current_lines``).
 """
 
@@ -9,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fraudstar.functions.calendar import parse_trans_time
 from fraudstar.functions.text import with_group_label
+from fraudstar.operators.latest import VERSION_ORDER
 from fraudstar.plans.risk import current_lines, epoch_seconds
+from fraudstar.sources.tables import read_raw
 
 # A spike is an hour more than this many standard deviations above the merchant's baseline.
 SPIKE_SIGMAS = 3.0
@@ -32,10 +36,12 @@ def merchant_hourly_spikes(spark: SparkSession, root: str, sigmas: float = SPIKE
     first line to be judged, and at least ``min_lines`` lines to be reported.
     """
     lines = current_lines(spark, root, ["merchant"]).where(F.col("merchant").isNotNull())
-    lines = with_group_label(lines, "merchant", "merchant_label")
     hour = F.floor(epoch_seconds(F.col("txn_time")) / 3600).cast("bigint")
-    hourly = lines.groupBy("merchant_label", hour.alias("h")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum((F.col("is_fraud") == 1).cast("int")).alias("fraud_lines")
+    spelled = lines.groupBy("merchant", hour.alias("h")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("is_fraud") == 1).alias("fraud_lines")
+    )
+    hourly = with_group_label(spelled, "merchant", "merchant_label").groupBy("merchant_label", "h").agg(
+        F.sum("lines").alias("lines"), F.sum("fraud_lines").alias("fraud_lines")
     )
     w = Window.partitionBy("merchant_label").orderBy("h").rangeBetween(-baseline_hours, -1)
     first = Window.partitionBy("merchant_label")
@@ -90,3 +96,40 @@ def card_first_fraud_lag(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("n", F.lit(0)).cast("bigint").alias("genuine_lines_before"),
         "first_fraud_category",
     ).orderBy("cc_num")
+
+
+def monthly_fraud_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's transactions, frauds and fraud loss as known at the end of every later month.
+
+    A transaction counts as its latest version so far.  A new version therefore adds its own figures
+    from its month of arrival on and takes those of the version before it back; only the sums of these
+    changes, one row per pair of months, are added up over time.
+    """
+    raw = read_raw(spark, root)
+    month = lambda t: F.trunc(F.to_date(t), "month")
+    last = raw.agg(F.max(month("arrived_at"))).first()[0]
+    versions = raw.where(F.col("trans_num").isNotNull()).groupBy("trans_num", month("arrived_at").alias("known")).agg(
+        F.max(F.struct(*VERSION_ORDER, "trans_datetime", "is_fraud", "amt")).alias("v")
+    )
+    replaced = F.lead("known").over(Window.partitionBy("trans_num").orderBy("known"))
+    fraud = F.col("v.is_fraud") == 1
+    changes = versions.withColumn("replaced", replaced).select(
+        month(parse_trans_time("v.trans_datetime")).alias("txn_month"),
+        F.when(fraud, 1).otherwise(0).alias("fraud"),
+        F.when(fraud, F.coalesce("v.amt", F.lit(0))).otherwise(0).alias("loss"),
+        F.inline(F.array(F.struct(F.col("known").alias("known_month"), F.lit(1).alias("sign")),
+                         F.struct(F.col("replaced").alias("known_month"), F.lit(-1).alias("sign")))),
+    ).where("txn_month IS NOT NULL AND known_month IS NOT NULL")
+    sums = changes.groupBy("txn_month", "known_month").agg(
+        F.sum("sign").alias("txns"), F.sum(F.col("sign") * F.col("fraud")).alias("frauds"),
+        F.sum(F.col("sign") * F.col("loss")).alias("loss"),
+    )
+    months = sums.groupBy("txn_month").agg(F.min("known_month").alias("first")).select(
+        "txn_month", F.explode(F.sequence("first", F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("known_month")
+    )
+    so_far = Window.partitionBy("txn_month").orderBy("known_month")
+    return months.join(sums, ["txn_month", "known_month"], "left").select(
+        "txn_month", "known_month",
+        F.sum("txns").over(so_far).alias("txn_count"), F.sum("frauds").over(so_far).alias("fraud_count"),
+        F.sum("loss").over(so_far).cast("decimal(20,2)").alias("fraud_loss"),
+    ).where("txn_count > 0")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,28 +184,26 @@ FOREIGN_KEYS = {"customer_id": "dim_customer", "merchant_id": "dim_merchant", "d
 
 
 def star_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts, NULL and duplicate primary keys, and NULL or dangling foreign keys."""
-    tables = {name: read_table(spark, root, name) for name in STAR_IDS}
-    parts = [read_raw(spark, root).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("card_txn_raw").alias("table_name"), F.lit("rows").alias("check_name"), "n")]
+    """Row counts, NULL and duplicate primary keys, and NULL or dangling foreign keys.
+
+    One pass per table counts its rows and NULLs; repeated and dangling ids each take one more over that column.
+    """
+    found = F.count(F.lit(1)).cast("bigint")
 
-    def check(table: str, name: str, agg: DataFrame) -> DataFrame:
-        return agg.select(F.lit(table).alias("table_name"), F.lit(name).alias("check_name"), F.col("n"))
+    def report(table: str, counts: DataFrame) -> DataFrame:
+        checks = F.array(*(F.struct(F.lit(c).alias("check_name"), F.col(c).alias("n")) for c in counts.columns))
+        return counts.select(F.lit(table).alias("table_name"), F.inline(checks))
 
+    parts = [report("card_txn_raw", read_raw(spark, root).agg(found.alias("rows")))]
     for table, key in STAR_IDS.items():
-        df = tables[table]
-        counts = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(key).isNull().cast("int")).alias("null_id"))
-        parts.append(check(table, "rows", counts.select(F.col("rows").alias("n"))))
-        parts.append(check(table, "null_id", counts.select(F.col("null_id").alias("n"))))
-        dup = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").agg(F.count(F.lit(1)).alias("n"))
-        parts.append(check(table, "duplicate_id", dup))
-    fact = tables["fact_transactions"]
-    for fk, dim in FOREIGN_KEYS.items():
-        nulls = fact.agg(F.sum(F.col(fk).isNull().cast("int")).alias("n"))
-        parts.append(check("fact_transactions", f"null_{fk}", nulls))
-        dangling = fact.where(F.col(fk).isNotNull()).join(tables[dim].select(fk), fk, "left_anti")
-        parts.append(check("fact_transactions", f"orphan_{fk}", dangling.agg(F.count(F.lit(1)).alias("n"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table_name", "check_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+        rows = read_table(spark, root, table)
+        foreign = FOREIGN_KEYS if table == "fact_transactions" else {}
+        nulls = {"null_id": key} | {f"null_{fk}": fk for fk in foreign}
+        parts.append(report(table, rows.agg(found.alias("rows"), *(F.count_if(F.col(c).isNull()).alias(n) for n, c in nulls.items()))))
+        repeated = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+        parts.append(report(table, repeated.agg(found.alias("duplicate_id"))))
+        for fk, dim in foreign.items():
+            ids = rows.where(F.col(fk).isNotNull()).groupBy(fk).agg(found.alias("facts"))
+            dangling = ids.join(read_table(spark, root, dim).select(fk), fk, "left_anti")
+            parts.append(report(table, dangling.agg(F.coalesce(F.sum("facts"), F.lit(0)).alias(f"orphan_{fk}"))))
+    return functools.reduce(DataFrame.unionByName, parts)

@@ -73,6 +73,7 @@ def dashboard_reports(as_of: str | dt.date | None = None) -> dict:
         "total_fraud_loss": reports.total_fraud_loss,
         "category_summary": reports.category_summary,
         "top_merchants_by_revenue": reports.top_merchants_by_revenue,
+        "top_merchants_by_fraud_loss": reports.top_merchants_by_fraud_loss,
         "yearly_kpis": reports.yearly_kpis,
         "fraud_by_category": reports.fraud_by_category,
         "fraud_by_hour": reports.fraud_by_hour,
@@ -83,15 +84,26 @@ def dashboard_reports(as_of: str | dt.date | None = None) -> dict:
         "hourly_activity": reports.hourly_activity,
         "monthly_fraud_trend": reports.monthly_fraud_trend,
         "weekday_hour_heatmap": reports.weekday_hour_heatmap,
+        "daily_fraud_kpis": reports.daily_fraud_kpis,
+        "category_monthly_revenue": reports.category_monthly_revenue,
         "top_customers_by_revenue": reports.top_customers_by_revenue,
+        "customer_fraud_summary": reports.customer_fraud_summary,
         "fraud_by_gender": reports.fraud_by_gender,
         "fraud_by_age_band": lambda s, r: reports.fraud_by_age_band(s, r, as_of),
         "top_jobs_by_fraud_loss": reports.top_jobs_by_fraud_loss,
+        "fraud_by_state": reports.fraud_by_state,
         "revenue_by_state": reports.revenue_by_state,
         "category_ranking": trends.category_ranking,
         "monthly_moving_average": trends.monthly_moving_average,
         "revenue_year_to_date": trends.revenue_year_to_date,
+        "monthly_revenue_growth": trends.monthly_revenue_growth,
+        "fraud_loss_pareto_merchants": trends.fraud_loss_pareto_merchants,
+        "category_amount_stats": anomalies.category_amount_stats,
+        "amount_quantiles_by_category": anomalies.amount_quantiles_by_category,
+        "amount_anomaly_scores": anomalies.amount_anomaly_scores,
         "amount_anomaly_summary": anomalies.amount_anomaly_summary,
+        "fraud_rate_wilson_interval": anomalies.fraud_rate_wilson_interval,
+        "merchant_fraud_rate_shift": anomalies.merchant_fraud_rate_shift,
         "key_findings": lambda s, r: findings.key_findings(s, r, as_of),
     }
 
@@ -100,8 +112,8 @@ def publish_dashboard(spark: SparkSession, star_root: str, target: str, as_of=No
     """Write every dashboard table from the star schema at ``star_root`` as a new version of
     the table set at ``target``, published together; returns row counts per table.
 
-    The reports share one aggregate of the fact per foreign key, so the fact is read three
-    times in all rather than once per report."""
+    The reports by merchant, customer or time share one aggregate of the fact per foreign key; only
+    those that look at single amounts or at all facts together read the fact themselves."""
     tables = TableSet(spark, target)
     v = tables.begin()
     counts = {}

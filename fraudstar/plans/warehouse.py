@@ -16,7 +16,7 @@ Plans:
   line directly, so the fact never joins the date dimension (which grows with the data).
 - The fact joins the merchant map, which is bounded by the fixed merchant dimension, by
   broadcast, and the customer map on exact spellings.  Dimension ids are numbered in hash
-  buckets so no task receives a skewed share; fact ids come from the input splits.
+  buckets so no task receives a skewed share; fact ids come from file names and line numbers.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import functools
 import operator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudstar.functions.calendar import calendar_columns, parse_trans_time, parse_ymd
@@ -132,20 +132,41 @@ def _id_map(spellings: DataFrame, dim: DataFrame, pairs: list[tuple[str, str]],
     )
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with a ``transaction_id`` that depends on what was delivered, not on how it is read.
+
+    Files are taken by name; each has one range of ids per copy of its lines, in line order.  Only the
+    copies of one line are numbered together, and the ranges come from one row per file.
+    """
+    copies = Window.partitionBy("src_file", "row_idx").orderBy(*[c for c in lines.columns if c not in ("src_file", "row_idx")])
+    numbered = lines.withColumn("__copy", F.row_number().over(copies) - 1)
+    per_line = lines.groupBy("src_file", "row_idx").agg(F.count(F.lit(1)).alias("copies"))
+    files = per_line.groupBy("src_file").agg((F.max("row_idx") + 1).alias("__span"), F.max("copies").alias("copies"))
+    before = Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = files.select(
+        F.col("src_file").alias("__file"), "__span",
+        F.coalesce(F.sum(F.col("__span") * F.col("copies")).over(before), F.lit(0)).alias("__first"),
+    )
+    number = F.col("__first") + F.col("__copy") * F.col("__span") + F.col("row_idx") + 1
+    return numbered.join(ranges, F.col("src_file") == F.col("__file")).withColumn("transaction_id", number.cast("bigint")).drop(
+        "__copy", "__file", "__span", "__first"
+    )
+
+
 def fact_table(lines: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
     """Facts for ``lines`` against the given customer and merchant dimensions.
 
-    ``transaction_id`` is taken from each line's position in its input split, before any
-    shuffle: unique, positive, the same when a lost task is recomputed or the same files are
-    loaded again, and it costs no extra pass over the fact.
+    Loading the same deliveries again gives the same ids (see ``numbered_lines``).
     """
-    loadable = fact_lines(lines.withColumn("transaction_id", F.monotonically_increasing_id() + 1))
+    needed = [*CARDHOLDER_KEY, *MERCHANT_KEY, "trans_datetime", "amt", "trans_num", "is_fraud"]
+    loadable = fact_lines(numbered_lines(lines.select("src_file", "row_idx", *needed)))
+    spellings = fact_lines(lines.select(*needed))
     cust_map = _id_map(
-        loadable.select(*CARDHOLDER_KEY).distinct(), customers,
+        spellings.select(*CARDHOLDER_KEY).distinct(), customers,
         [(c, c) for c in CARDHOLDER_KEY], "customer_id",
     )
     merch_map = _id_map(
-        loadable.select(*MERCHANT_KEY).distinct(), merchants,
+        spellings.select(*MERCHANT_KEY).distinct(), merchants,
         [("merchant", "merchant_name"), ("category", "category")], "merchant_id",
     )
     joined = loadable.join(cust_map, CARDHOLDER_KEY).join(merch_map, MERCHANT_KEY)

@@ -23,9 +23,10 @@ PLAN_MODULES = [
     "fraudstar.plans.risk",
     "fraudstar.plans.monitoring",
     "fraudstar.plans.ingest",
+    "fraudstar.plans.review",
 ]
 
-TABLES = ["card_txn_raw", "dim_customer", "dim_merchant", "dim_date", "fact_transactions"]
+TABLES = ["card_txn_raw", "dim_customer", "dim_merchant", "dim_date", "fact_transactions", "dashboard_version", "dashboard_row"]
 
 
 def query(name: str):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudstar.functions.calendar import parse_trans_time, parse_ymd
 from fraudstar.operators.keys import hashed_ids, ordered_keys
 from fraudstar.plans import quality, warehouse
+from fraudstar.sources.schemas import RAW
 from helpers import raw_line, write_raw
 
 
@@ -99,6 +100,14 @@ def test_fact_keeps_repeated_lines(spark, tmp_root):
     assert len(fact) == 2 and len({r.transaction_id for r in fact}) == 2
 
 
+def test_fact_ids_do_not_depend_on_how_lines_are_read(spark):
+    lines = [raw_line(src_file=f, row_idx=i, trans_num=f"{f}{i}{k}") for f in ("f1", "f2") for i in range(20) for k in range(1 + i % 3)]
+    df = spark.createDataFrame(lines, RAW)
+    once, again = (dict(warehouse.numbered_lines(d).select("trans_num", "transaction_id").collect())
+                   for d in (df.repartition(1), df.repartition(7).orderBy(F.desc("trans_num"))))
+    assert once == again and len(set(once.values())) == len(lines) and min(once.values()) == 1
+
+
 def test_sequential_keys_do_not_depend_on_partitioning(spark):
     values = [f"{i:04x}" for i in range(0, 5000, 7)]
     df = spark.createDataFrame([(v,) for v in values], "k string")

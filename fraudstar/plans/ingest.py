@@ -2,8 +2,8 @@
 
 Staging is partitioned by load batch.  A run takes the files not yet in the load record,
 writes their lines as a new batch, and only then appends the files to the record.  Readers see
-staging through the record: a batch whose run stopped before recording it is never read, and
-its files are loaded again, under a new batch, by the next run.  So a rerun, or a restart after
+staging through the record: a file whose run stopped before recording it is never read, and
+it is loaded again, under a new batch, by the next run.  So a rerun, or a restart after
 a stop at any point, loads every file exactly once.
 """
 
@@ -33,19 +33,18 @@ def load_record(spark: SparkSession, record_path: str) -> DataFrame:
 
 
 def read_staging(spark: SparkSession, staging_path: str, record_path: str) -> DataFrame:
-    """The committed staging lines: those of batches listed in the load record."""
-    committed = load_record(spark, record_path).select("load_batch").distinct()
+    """The committed staging lines: those of files that the load record lists with their batch."""
+    committed = load_record(spark, record_path).select("load_batch", "src_file")
     if not exists(spark, staging_path):
         return None
-    return spark.read.parquet(staging_path).join(F.broadcast(committed), "load_batch", "left_semi")
+    return spark.read.parquet(staging_path).join(committed, ["load_batch", "src_file"], "left_semi")
 
 
 def load_new_files(spark: SparkSession, deliveries: DataFrame, staging_path: str, record_path: str) -> DataFrame:
     """Append the lines of files not loaded before; returns the load record.
 
     ``deliveries`` holds delivered lines with ``src_file``, ``row_idx`` and ``arrived_at``.  A
-    line delivered twice under the same file name and line number is loaded once.  The batch
-    record (at most one row per file) is broadcast to filter staging reads.
+    line delivered twice under the same file name and line number is loaded once.
     """
     batch = uuid.uuid4().hex
     loaded = load_record(spark, record_path).select("src_file")

@@ -71,6 +71,15 @@ def test_incremental_load_is_exactly_once_across_reruns_and_stops(spark, tmp_roo
     assert staged.select("src_file", "row_idx").distinct().count() == 9
 
 
+def test_a_partly_written_record_loads_the_other_files_once(spark, tmp_root):
+    lines = spark.createDataFrame([raw_line(src_file=f, trans_num=f) for f in ("f1", "f2")], RAW)
+    staged, record = f"{tmp_root}/staging", f"{tmp_root}/record"
+    ingest.load_new_files(spark, lines, staged, f"{tmp_root}/whole-record")
+    spark.read.parquet(f"{tmp_root}/whole-record").where("src_file = 'f1'").write.parquet(record)
+    ingest.load_new_files(spark, lines, staged, record)
+    assert sorted(r.src_file for r in ingest.read_staging(spark, staged, record).collect()) == ["f1", "f2"]
+
+
 def test_latest_version_tie_rules_and_idempotent_merge(spark, tmp_root):
     t = dt.datetime(2019, 1, 1)
     lines = [

@@ -24,6 +24,7 @@ PLAN_MODULES = [
     "fraudstar.plans.monitoring",
     "fraudstar.plans.ingest",
     "fraudstar.plans.review",
+    "fraudstar.plans.cube",
 ]
 
 TABLES = ["card_txn_raw", "dim_customer", "dim_merchant", "dim_date", "fact_transactions", "dashboard_version", "dashboard_row"]

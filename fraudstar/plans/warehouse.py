@@ -189,8 +189,11 @@ def build_dimensions(lines: DataFrame) -> StarBuild:
 
 
 def with_month(fact: DataFrame) -> DataFrame:
-    """The fact with ``year_month`` (yyyyMM of the transaction), the column it is partitioned by."""
-    return fact.withColumn("year_month", (F.col("date_id") / F.lit(10**8)).cast("int"))
+    """The fact with ``year_month`` (yyyyMM of the transaction), the column it is partitioned by.
+
+    Rows are brought together by month, large months split, so that a task writes few files of a good size.
+    """
+    return fact.withColumn("year_month", (F.col("date_id") / F.lit(10**8)).cast("int")).hint("rebalance", F.col("year_month"))
 
 
 # --- jobs ---------------------------------------------------------------------------------------

@@ -1,6 +1,6 @@
 """Removing lines that repeat an earlier line of the corpus, word for word or but for one word.
 
-Equal lines meet under one hash.  Lines that differ by one word (changed, added or left out) meet through
+Equal lines meet under one hash, however short they are.  Longer lines that differ by one word (changed, added or left out) meet through
 their deletion neighbourhoods: each line emits hashed keys for itself and for ways to leave out one word,
 equal keys are joined, and the candidates are checked word by word.  The earliest line stays, by document
 id and then by line number.
@@ -9,10 +9,13 @@ A line of n words has n such variants, so a cheap screen comes first.  Two lines
 their first half or in their last half.  Only lines that share a half with a different line emit variants,
 and only for words of the other half.  Every group of equal keys is reduced to its earliest lines, never
 listed, so a line or phrase that a third of all documents share costs no more than others.
+
+Chinese, Japanese, Thai and other scripts put no spaces between words: there each character is a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,26 +28,36 @@ from pyspark.sql import types as T
 from fraudstar.llm.texts import hash_words, mix, text_slices
 from fraudstar.sources.storage import work_dir
 
-LEAST_WORDS = 5
-"""Shorter lines are too common to be called copies and always stay."""
 LEAST_NEAR_WORDS = 10
 """From this length on, one word may differ."""
+CHARACTERS_A_WORD = 3
+"""So many characters of a script without spaces count as one word of a line's length."""
 
 _BASE, _ZERO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0)
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = re.compile("([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF])")
+
 
 def words_of(line: str) -> list[bytes]:
+    if not line.isascii():
+        line = _UNSPACED.sub(r" \1 ", line)
     return line.encode().lower().split()
 
 
+def may_differ(line: str, words: list[bytes]) -> bool:
+    """Whether a line is long enough to be a copy of one that differs in a word."""
+    characters = 0 if len(words) < LEAST_NEAR_WORDS or line.isascii() else len(_UNSPACED.findall(line))
+    return len(words) - characters + characters // CHARACTERS_A_WORD >= LEAST_NEAR_WORDS
+
+
 def halves(words: list[bytes]) -> Iterator[tuple[int, int, list[bytes]]]:
     """A line's first and last half, as they fall if the longer line of a pair has as many words or one more.
 
     Given as the longer line's length, the side (0 for the first half), and the words.
     """
-    if len(words) >= LEAST_NEAR_WORDS:
-        for longer in (len(words), len(words) + 1):
-            yield longer, 0, words[: longer // 2]
-            yield longer, 1, words[longer // 2 - longer :]
+    for longer in (len(words), len(words) + 1):
+        yield longer, 0, words[: longer // 2]
+        yield longer, 1, words[longer // 2 - longer :]
 
 
 def signed(keys: list[int]) -> list[int]:
@@ -78,18 +91,19 @@ def one_word_apart(a: list[bytes], b: list[bytes]) -> bool:
 
 
 def number_lines(docs: DataFrame) -> DataFrame:
-    """Every line long enough to be compared: its place, its hash and the keys of its halves."""
+    """Every line with words: its place, its hash and, if one word may differ, the keys of its halves."""
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
             of, line_no, line, keys = [], [], [], []
             for row, text in enumerate(texts):
-                for n, words in enumerate(map(words_of, text.split("\n"))):
-                    if len(words) >= LEAST_WORDS:
+                for n, own in enumerate(text.split("\n")):
+                    if words := words_of(own):
                         of.append(row)
                         line_no.append(n)
                         line.append(xxhash.xxh3_64_intdigest(b" ".join(words)))
-                        keys.append(signed([xxhash.xxh3_64_intdigest(b" ".join(half), 2 * longer + side) for longer, side, half in halves(words)]))
+                        parts = halves(words) if may_differ(own, words) else ()
+                        keys.append(signed([xxhash.xxh3_64_intdigest(b" ".join(half), 2 * longer + side) for longer, side, half in parts]))
             yield pa.RecordBatch.from_arrays(
                 [part.column("id").take(pa.array(of, pa.int64())), pa.array(line_no, pa.int32()), pa.array(signed(line), pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 ["id", "line_no", "line", "halves"],

@@ -133,7 +133,7 @@ def test_no_labelled_text_means_no_language(spark):
 def repeated_lines(texts: list[str | None]) -> dict[tuple[int, int], tuple[int, int]]:
     """Every line with the earliest line that it repeats, by comparing all with all."""
     lines = [((i, n), line.encode().lower().split()) for i, t in enumerate(texts) for n, line in enumerate((t or "").split("\n"))]
-    lines = [(place, words) for place, words in lines if len(words) >= 5]
+    lines = [(place, words) for place, words in lines if words]
     firsts: dict[tuple, tuple[int, int]] = {}
     for place, words in lines:
         firsts.setdefault(tuple(words), place)
@@ -160,6 +160,17 @@ def test_repeated_lines_equal_all_pairs(spark, texts):
         assert left.get(i) == (text if whole else "\n".join(lines) if any(map(str.strip, lines)) else None)
 
 
+def test_short_lines_and_text_without_spaces_are_compared(spark):
+    # Made-up lines; the long ones repeat with one character changed.
+    chinese, thai = "今天天气很好我们一起去公园散步然后回家吃饭看书听音乐睡觉明天再见", "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะ"
+    texts = [
+        f"Chapter one\n{chinese}\n\n{thai}\n你好", f"CHAPTER  one\n{chinese.replace('天气', '天色')}\n\n{thai.replace('มาก', 'มาด')}\n您好", "你好\n再见", f"{chinese}",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.id, r.line_no): (r.first_id, r.first_line_no) for r in line_dedup.find_repeated_lines(rows).collect()}
+    assert got == {(1, 0): (0, 0), (1, 1): (0, 1), (1, 3): (0, 3), (2, 0): (0, 4), (3, 0): (0, 1)}
+
+
 @given(st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=6), st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=6))
 def test_one_word_apart_is_edit_distance(a, b):
     distance = list(range(len(b) + 1))

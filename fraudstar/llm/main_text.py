@@ -10,6 +10,7 @@ the like are left out by their elements and class names wherever they stand.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -33,6 +34,19 @@ OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu nav navbar"
     " navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe toolbar".split()
 )
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+"""Elements without content or end tag."""
+_CELLS, _ROWS = frozenset(["td", "th"]), frozenset(["tbody", "thead", "tfoot", "caption"])
+#: Open elements that a start tag ends, and the elements that shield those around them.
+ENDS = {
+    "li": (frozenset(["li"]), frozenset(["ul", "ol", "menu"])),
+    **dict.fromkeys(["dt", "dd"], (frozenset(["dt", "dd"]), frozenset(["dl"]))),
+    **dict.fromkeys(_CELLS, (_CELLS, frozenset(["table", "tr"]))),
+    "tr": (_CELLS | {"tr", "caption"}, frozenset(["table"])),
+    **dict.fromkeys(_ROWS, (_CELLS | _ROWS | {"tr"}, frozenset(["table"]))),
+}
+ENDS_PARAGRAPH = BLOCKS - _CELLS - _ROWS - {"tr", "html", "body", "legend"}
+SHIELDS = frozenset(["table", "td", "th", "caption"])
 SMOOTHING = 2
 """Standard deviation, and reach, of the Gaussian in blocks."""
 REGION_SHARE = 0.9
@@ -47,25 +61,53 @@ class PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[tuple[int, ...], str, int]] = []
-        self.open: list[str] = []
+        self.open: list[tuple[str, tuple[int, ...]]] = []
+        self.times_open: Counter[str] = Counter()
         self.region: tuple[int, ...] = ()
         self.regions = 0
         self.pieces: list[str] = []
         self.tags = 0
-        self.outside = ""
-        self.depth = 0
+        self.outside: int | None = None
         self.in_article = False
 
+    def find_open(self, tags: frozenset[str], shields: frozenset[str]) -> int | None:
+        """The place of the innermost open element of ``tags`` that no shield encloses."""
+        if any(map(self.times_open.__getitem__, tags)):
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at][0] in tags:
+                    return at
+                if self.open[at][0] in shields:
+                    break
+        return None
+
+    def close_from(self, at: int) -> None:
+        """End an open element and all in it."""
+        self.region = self.open[at][1]
+        self.times_open.subtract(tag for tag, _ in self.open[at:])
+        del self.open[at:]
+        if self.outside is not None and self.outside >= at:
+            self.outside = None
+
+    def end_implied(self, tag: str) -> None:
+        """End the elements whose end tags may be left out before ``tag``."""
+        pairs = [(frozenset(["p"]), SHIELDS)] if tag in ENDS_PARAGRAPH else []
+        for ended, shields in [*pairs, ENDS[tag]] if tag in ENDS else pairs:
+            while (at := self.find_open(ended, shields)) is not None:
+                if self.outside is None:
+                    self.end_block()
+                self.close_from(at)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.outside:
-            if tag == self.outside:
-                self.depth += 1
-            if self.in_article or tag not in ("main", "article") or self.is_outside(tag, attrs):
-                return
-            self.outside = ""  # an element before the article was never closed
-        if self.is_outside(tag, attrs):
-            self.end_block()
-            self.outside, self.depth = tag, 1
+        self.end_implied(tag)
+        if tag not in VOID:
+            if self.outside is not None and not self.in_article and tag in ("main", "article") and not self.is_outside(tag, attrs):
+                self.outside = None  # an element before the article was never closed
+            self.open.append((tag, self.region))
+            self.times_open[tag] += 1
+            if self.outside is None and self.is_outside(tag, attrs):
+                self.end_block()
+                self.outside = len(self.open) - 1
+        if self.outside is not None:
             return
         self.tags += 1
         if tag in BLOCKS:
@@ -74,32 +116,33 @@ class PageReader(HTMLParser):
             if tag in REGIONS:
                 self.in_article |= tag in ("main", "article")
                 self.regions += 1
-                self.open.append(tag)
                 self.region += (self.regions,)
         elif tag == "br":
             self.pieces.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
-        if self.outside:
-            self.depth -= tag == self.outside
-            if not self.depth:
-                self.outside = ""
+        # The end tag of an element in the text, as </b>, leaves the blocks around it open.
+        shields = BLOCKS if tag not in BLOCKS | OUTSIDE_TEXT else SHIELDS if tag in ("p", "li", "dt", "dd", "div") else frozenset(["table"]) if tag in ENDS else frozenset()
+        at = self.find_open(frozenset([tag]), shields)
+        if at is None and self.outside is not None and self.open[self.outside][0] == tag:
+            at = self.outside
+        if self.outside is not None and (at is None or at >= self.outside):
+            if at is not None:
+                self.close_from(at)
             return
         self.tags += 1
         if tag in BLOCKS:
             self.end_block()
-            if tag in self.open:
-                while self.open.pop() != tag:
-                    self.region = self.region[:-1]
-                self.region = self.region[:-1]
+        if at is not None:
+            self.close_from(at)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if not self.outside:
+        if self.outside is None:
             self.tags += 1
             self.pieces.append(" " * (tag == "br"))
 
     def handle_data(self, data: str) -> None:
-        if not self.outside:
+        if self.outside is None:
             self.pieces.append(data)
 
     def is_outside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:

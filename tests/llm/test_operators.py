@@ -194,6 +194,13 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [main_text.main_text(t) for t in ("", "<p>", "<nav>only menu</nav>", "plain words")] == ["", "", "", "plain words"]
 
 
+def test_left_out_elements_end_where_html_ends_them():
+    long = "Running text that goes on for long enough to be dense."
+    page = f"""<body><article><h1>Title</h1><img class="ad" src="x"><p>{long}</p><p class="notice">Gone<p>{long}<ul><li>One<li class="share">Gone<li>Two
+    <li class="share">Gone</ul><div><p class="notice">Gone</div><table><tr><td class="ad">Gone<td>Cell<tr class="ad"><td>Gone<tr><td>Last</table><p>{long}</article>"""
+    assert main_text.main_text(page).split("\n") == ["Title", long, long, "One", "Two", "Cell", "Last", long]
+
+
 CHARACTERS = st.text(st.sampled_from("aZ9 .@+-()%_\n0123456789é"), max_size=60)
 
 

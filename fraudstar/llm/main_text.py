@@ -2,8 +2,8 @@
 
 The standard library's parser streams a page's events into blocks of text.  Each block has a ratio
 of characters to tags; smoothing these ratios with a Gaussian and cutting them at a threshold marks
-where running text is dense.  The smallest part of the page that holds this dense text is its content
-region, and every block in it is kept, short ones too.  Menus, notices, adverts, forms, comments and
+where running text is dense.  The content region is the page's main or article element or, without one, the
+smallest part that leaves out neither dense text nor its headings.  Every block in it is kept, short ones too.  Menus, notices, adverts, forms, comments and
 the like are left out by their elements and class names wherever they stand.
 """
 
@@ -13,6 +13,8 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3"
     " h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 REGIONS = frozenset(["body", "main", "article", "section", "div", "td"])
 OUTSIDE_TEXT = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
@@ -49,18 +52,29 @@ ENDS_PARAGRAPH = BLOCKS - _CELLS - _ROWS - {"tr", "html", "body", "legend"}
 SHIELDS = frozenset(["table", "td", "th", "caption"])
 SMOOTHING = 2
 """Standard deviation, and reach, of the Gaussian in blocks."""
-REGION_SHARE = 0.9
-"""Part of the dense text that a region must hold to be entered."""
+ARTICLE_SHARE = 0.9
+"""Part of the dense text that a page's main and article elements must hold to be its content."""
 
 _WORD = re.compile(r"[a-z]+")
 
 
+class Block(NamedTuple):
+    region: tuple[int, ...]
+    """The path of its enclosing elements."""
+    text: str
+    tags: int
+    rank: int
+    """1 to 6 for headings, 7 for other text."""
+
+
 class PageReader(HTMLParser):
-    """Collects blocks as (region, text, tags); a region is the path of its enclosing elements."""
+    """Collects a page's blocks, and which regions are main or article elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[int, ...], str, int]] = []
+        self.blocks: list[Block] = []
+        self.articles: set[int] = set()
+        self.rank = 7
         self.open: list[tuple[str, tuple[int, ...]]] = []
         self.times_open: Counter[str] = Counter()
         self.region: tuple[int, ...] = ()
@@ -113,9 +127,12 @@ class PageReader(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
             self.tags = 1
+            self.rank = int(tag[1]) if tag in HEADINGS else 7
             if tag in REGIONS:
-                self.in_article |= tag in ("main", "article")
                 self.regions += 1
+                if tag in ("main", "article"):
+                    self.in_article = True
+                    self.articles.add(self.regions)
                 self.region += (self.regions,)
         elif tag == "br":
             self.pieces.append(" ")
@@ -156,9 +173,10 @@ class PageReader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append((self.region, text, self.tags))
+            self.blocks.append(Block(self.region, text, self.tags, self.rank))
         self.pieces.clear()
         self.tags = 0
+        self.rank = 7
 
 
 def dense_blocks(ratios: np.ndarray) -> np.ndarray:
@@ -170,24 +188,48 @@ def dense_blocks(ratios: np.ndarray) -> np.ndarray:
     return smooth >= min(smooth.mean(), ratios.std() or np.inf)
 
 
+def dense_sizes(blocks: list[Block]) -> list[int]:
+    """The characters of each block that lies in dense text, 0 for the others."""
+    sizes = np.array([len(b.text) for b in blocks])
+    return (sizes * dense_blocks(sizes / np.maximum(1, [b.tags for b in blocks]))).tolist()
+
+
+def content_region(blocks: list[Block], articles: set[int]) -> tuple[int, ...]:
+    """The region that holds all of a page's content."""
+    sized = list(zip(blocks, dense_sizes(blocks)))
+    held: Counter[tuple[int, ...]] = Counter()
+    for block, size in sized:
+        first = next((depth for depth, r in enumerate(block.region, 1) if r in articles), 0)
+        if first and size:
+            held[block.region[:first]] += size
+    if held and held.total() >= ARTICLE_SHARE * sum(size for _, size in sized):
+        return commonprefix(list(held))
+    chosen: tuple[int, ...] = ()
+    while not articles.intersection(chosen[-1:]):
+        weight: Counter[tuple[int, ...]] = Counter()
+        for block, size in sized:
+            weight[block.region[: len(chosen) + 1]] += size
+        inner = max(weight, key=weight.__getitem__)
+        inside = [(b, size) for b, size in sized if b.region[: len(inner)] == inner]
+        # A heading outside belongs to the content unless a higher one stands inside.
+        highest = min(b.rank for b, _ in inside)
+        if len(inner) == len(chosen) or any(size or b.rank < 7 and b.rank <= highest for b, size in sized if b.region[: len(inner)] != inner):
+            break
+        chosen, sized = inner, inside
+    return chosen
+
+
 def main_text(html: str) -> str:
     """The text of a page's content region, one block a line; empty if the page has none."""
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    if not reader.blocks:
+    blocks = reader.blocks
+    if not blocks:
         return ""
-    sizes = np.array([len(text) for _, text, _ in reader.blocks], dtype=float)
-    dense = dense_blocks(sizes / np.maximum(1, [tags for _, _, tags in reader.blocks]))
-    weight: dict[tuple[int, ...], float] = {}
-    for (region, _, _), size in zip(reader.blocks, sizes * dense):
-        for depth in range(len(region) + 1):
-            weight[region[:depth]] = weight.get(region[:depth], 0) + size
-    # Text outside the chosen region is the page's surroundings: enter regions while one holds nearly all.
-    inside = [r for r, w in weight.items() if w >= REGION_SHARE * weight[()]]
-    chosen = max(inside, key=len)
-    return "\n".join(text for region, text, _ in reader.blocks if region[: len(chosen)] == chosen)
+    chosen = content_region(blocks, reader.articles)
+    return "\n".join(b.text for b in blocks if b.region[: len(chosen)] == chosen)
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

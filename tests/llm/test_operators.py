@@ -201,6 +201,18 @@ def test_left_out_elements_end_where_html_ends_them():
     assert main_text.main_text(page).split("\n") == ["Title", long, long, "One", "Two", "Cell", "Last", long]
 
 
+def test_main_text_keeps_all_parts_of_the_content():
+    long, short = " ".join(["Running text that goes on and on."] * 40), "A short part."
+    pages = [
+        f"<body><div>Site</div><article><h1>Title</h1><div class='body'><p>{long}</p><p>{long}</p></div></article>",
+        f"<body><div>Site</div><article><section><h1>Title</h1><p>{long}</p><p>{long}</p></section><section><p>{short}</p></section></article>",
+        f"<body><div><h1>Title</h1><div><p>{long}</p><p>{long}</p></div></div>",
+        f"<body><div><div><h2>Title</h2><p>{long}</p><p>{long}</p></div><div><h2>More</h2><p>{short}</p></div></div>",
+    ]
+    body = ["Title", long, long]
+    assert [main_text.main_text(p).split("\n") for p in pages] == [body, [*body, short], body, [*body, "More", short]]
+
+
 CHARACTERS = st.text(st.sampled_from("aZ9 .@+-()%_\n0123456789é"), max_size=60)
 
 

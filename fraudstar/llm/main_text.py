@@ -32,7 +32,7 @@ REGIONS = frozenset(["body", "main", "article", "section", "div", "td"])
 OUTSIDE_TEXT = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
 )
-#: Words in class, id or role attributes that mark what is not the article.
+#: Class names, ids and roles, or their leading words, that mark what is not the article.
 OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu nav navbar"
     " navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe toolbar".split()
@@ -55,7 +55,7 @@ SMOOTHING = 2
 ARTICLE_SHARE = 0.9
 """Part of the dense text that a page's main and article elements must hold to be its content."""
 
-_WORD = re.compile(r"[a-z]+")
+_LEADING_WORD = re.compile(r"(?<!\S)[a-z]+")
 
 
 class Block(NamedTuple):
@@ -65,6 +65,8 @@ class Block(NamedTuple):
     tags: int
     rank: int
     """1 to 6 for headings, 7 for other text."""
+    named: tuple[int, ...]
+    """The enclosing elements whose names say that they are not the article."""
 
 
 class PageReader(HTMLParser):
@@ -75,7 +77,9 @@ class PageReader(HTMLParser):
         self.blocks: list[Block] = []
         self.articles: set[int] = set()
         self.rank = 7
-        self.open: list[tuple[str, tuple[int, ...]]] = []
+        self.open: list[tuple[str, tuple[int, ...], tuple[int, ...]]] = []
+        self.named: tuple[int, ...] = ()
+        self.names = 0
         self.times_open: Counter[str] = Counter()
         self.region: tuple[int, ...] = ()
         self.regions = 0
@@ -96,8 +100,10 @@ class PageReader(HTMLParser):
 
     def close_from(self, at: int) -> None:
         """End an open element and all in it."""
-        self.region = self.open[at][1]
-        self.times_open.subtract(tag for tag, _ in self.open[at:])
+        if self.named != self.open[at][2]:
+            self.end_block()
+        _, self.region, self.named = self.open[at]
+        self.times_open.subtract(tag for tag, _, _ in self.open[at:])
         del self.open[at:]
         if self.outside is not None and self.outside >= at:
             self.outside = None
@@ -114,13 +120,18 @@ class PageReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.end_implied(tag)
         if tag not in VOID:
-            if self.outside is not None and not self.in_article and tag in ("main", "article") and not self.is_outside(tag, attrs):
-                self.outside = None  # an element before the article was never closed
-            self.open.append((tag, self.region))
+            self.open.append((tag, self.region, self.named))
+            if not self.in_article and tag in ("main", "article") and not self.is_outside(tag, attrs):
+                self.end_block()
+                self.outside, self.named = None, ()  # an element before the article was never closed
             self.times_open[tag] += 1
             if self.outside is None and self.is_outside(tag, attrs):
                 self.end_block()
                 self.outside = len(self.open) - 1
+            elif self.outside is None and self.is_named_outside(tag, attrs):
+                self.end_block()
+                self.names += 1
+                self.named += (self.names,)
         if self.outside is not None:
             return
         self.tags += 1
@@ -165,15 +176,18 @@ class PageReader(HTMLParser):
     def is_outside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in OUTSIDE_TEXT or tag == "header" and not self.in_article:
             return True
-        if not attrs or tag in ("html", "body", "main"):
+        return tag not in ("html", "body", "main") and any(k == "hidden" for k, _ in attrs)
+
+    def is_named_outside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if not attrs or tag in ("html", "body", "main", "article"):
             return False
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        return any(k == "hidden" for k, _ in attrs) or bool(names) and not OUTSIDE_WORDS.isdisjoint(_WORD.findall(names.lower()))
+        return bool(names) and not OUTSIDE_WORDS.isdisjoint(_LEADING_WORD.findall(names.lower()))
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append(Block(self.region, text, self.tags, self.rank))
+            self.blocks.append(Block(self.region, text, self.tags, self.rank, self.named))
         self.pieces.clear()
         self.tags = 0
         self.rank = 7
@@ -219,13 +233,29 @@ def content_region(blocks: list[Block], articles: set[int]) -> tuple[int, ...]:
     return chosen
 
 
+def without_named(blocks: list[Block], articles: set[int]) -> list[Block]:
+    """Blocks outside the elements that are named as surroundings.
+
+    An element with most of the dense text is content whatever its name, unless an article stands beside it.
+    """
+    if not any(b.named for b in blocks):
+        return blocks
+    sized = list(zip(blocks, dense_sizes(blocks)))
+    total, held = sum(size for _, size in sized), Counter()
+    for block, size in sized:
+        held.update(dict.fromkeys(block.named, size))
+    article = sum(size for b, size in sized if not b.named and not articles.isdisjoint(b.region))
+    content = {n for n, size in held.items() if 2 * size > total and article <= (1 - ARTICLE_SHARE) * total}
+    return [b for b in blocks if content.issuperset(b.named)]
+
+
 def main_text(html: str) -> str:
     """The text of a page's content region, one block a line; empty if the page has none."""
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    blocks = reader.blocks
+    blocks = without_named(reader.blocks, reader.articles)
     if not blocks:
         return ""
     chosen = content_region(blocks, reader.articles)

@@ -213,6 +213,17 @@ def test_main_text_keeps_all_parts_of_the_content():
     assert [main_text.main_text(p).split("\n") for p in pages] == [body, [*body, short], body, [*body, "More", short]]
 
 
+def test_names_alone_do_not_drop_the_article():
+    long = " ".join(["Running text that goes on and on."] * 10)
+    text = f"<h1>Title</h1><p>{long}</p><p>{long}</p><div class='share-buttons'>Gone</div>"
+    pages = [
+        f"<body><article class='post comments-open'>{text}</article>", f"<body><article class='post category-social'>{text}</article>",
+        f"<body><div id='page' class='has-sidebar'>{text}</div><div class='sidebar left'>Gone</div>", f"<body><div class='social-page'>{text}</div><div id='comments'>Gone</div>",
+        f"<body><article>{text}</article><div id='comments'><p>{long}</p><p>{long}</p><p>{long}</p></div>",
+    ]
+    assert [main_text.main_text(p).split("\n") for p in pages] == [["Title", long, long]] * 5
+
+
 CHARACTERS = st.text(st.sampled_from("aZ9 .@+-()%_\n0123456789é"), max_size=60)
 
 

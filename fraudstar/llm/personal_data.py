@@ -28,6 +28,14 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an account number by country.
+ACCOUNT_LENGTHS = {c[:2]: int(c[2:]) for c in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+    "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 "
+    "YE30"
+).split()}
 LOCAL_PHONE = re.compile(r"(?<![0-9+().-])(?<![0-9][ ])\(?0?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![ .-]?[0-9])")
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -86,23 +94,34 @@ def find_certain(text: str) -> list[Span]:
     return spans
 
 
+def find_accounts(text: str) -> Iterator[tuple[int, int]]:
+    """What looks like account numbers, without the capitals or digits that follow one of its country's length."""
+    at = 0
+    while m := ACCOUNT.search(text, at):
+        start, at = m.span()
+        ends = [k for k in range(start, at) if text[k] != " "]
+        length = ACCOUNT_LENGTHS.get(m[0][:2], len(ends))
+        if length < len(ends) and text[ends[length - 1] + 1] == " ":
+            at = ends[length - 1] + 1
+        yield start, at
+
+
 def find_likely(text: str, taken: list[Span]) -> Iterator[Span]:
     """Weaker kinds whose checksum and context give them at least ``MIN_SCORE``."""
     covered = bytearray(len(text))
     for _, start, end in taken:
         covered[start:end] = b"\1" * (end - start)
     proposals = [
-        ("account", ACCOUNT, 0.3, lambda s: 15 <= len(s) <= 34 and mod97_valid(s)),
-        ("short_card", DIGIT_RUN, 0.1, lambda s: 13 <= len(s) <= 15 and luhn_valid(s)),
-        ("local_phone", LOCAL_PHONE, 0.3, None),
+        ("account", find_accounts(text), 0.3, lambda s: 15 <= len(s) <= 34 and mod97_valid(s)),
+        ("short_card", (m.span() for m in DIGIT_RUN.finditer(text)), 0.1, lambda s: 13 <= len(s) <= 15 and luhn_valid(s)),
+        ("local_phone", (m.span() for m in LOCAL_PHONE.finditer(text)), 0.3, None),
     ]
-    for kind, pattern, score, checksum in proposals:
-        for m in pattern.finditer(text):
-            start, end = m.span()
+    for kind, places, score, checksum in proposals:
+        for start, end in places:
             if any(covered[start:end]):
                 continue
             near = text[max(0, start - CONTEXT_CHARS) : start] + " " + text[end : end + CONTEXT_CHARS]
-            confirmed = checksum is None or checksum(re.sub("[ -]", "", m[0]))
+            confirmed = checksum is None or checksum(re.sub("[ -]", "", text[start:end]))
             if confirmed and score + 0.4 * (checksum is not None) + 0.4 * bool(CONTEXT[kind].search(near)) >= MIN_SCORE:
                 covered[start:end] = b"\1" * (end - start)
                 yield kind, start, end

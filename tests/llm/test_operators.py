@@ -250,6 +250,14 @@ def test_context_and_checksums_add_weaker_kinds(spark):
     assert got == {1: [("card", "4111 1111 1111 1111"), ("account", "GB82 WEST 1234 5698 7654 32"), ("local_phone", "020 7946 0958")], 2: [], 3: []}
 
 
+def test_accounts_end_at_their_countrys_length():
+    # Published sample numbers, made up for documentation; none belongs to anyone.
+    first, second = "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201"
+    for text in (f"{first} EUR", f"{first} PAID 100", f"{first} {second} BIC", f"{first} {second}", f"{second} {first}."):
+        found = [text[start:end] for kind, start, end in personal_data.find_spans(text) if kind == "account"]
+        assert found == sorted((a for a in (first, second) if a in text), key=text.index)
+
+
 @given(st.floats(0.01, 40), st.floats(0.001, 0.999))
 @settings(max_examples=15, deadline=None)
 def test_poisson_inversion(spark, mean, u):

@@ -222,7 +222,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     done = rows.select("row", "text", "gone").mapInArrow(rest, T.StructType([rows.schema["row"], T.StructField("left", T.StringType())]))
     columns = [F.coalesce("left", F.col("row")[c]).alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns]
-    return done.where("left IS NULL OR trim(left) != ''").select(*columns)
+    return done.where(F.col("left").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]")).select(*columns)
 
 
 def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

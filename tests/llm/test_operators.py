@@ -160,6 +160,12 @@ def test_repeated_lines_equal_all_pairs(spark, texts):
         assert left.get(i) == (text if whole else "\n".join(lines) if any(map(str.strip, lines)) else None)
 
 
+def test_copies_with_blank_lines_leave_nothing(spark):
+    text = "One paragraph.\n\nAnother one.\n \t\r\nThe last."
+    rows = spark.createDataFrame([(1, text), (2, text), (3, text + "\nNew.")], "doc_id long, text string")
+    assert {r.doc_id: r.text.split() for r in line_dedup.drop_repeated_lines(rows).collect()} == {1: text.split(), 3: ["New."]}
+
+
 def test_short_lines_and_text_without_spaces_are_compared(spark):
     # Made-up lines; the long ones repeat with one character changed.
     chinese, thai = "今天天气很好我们一起去公园散步然后回家吃饭看书听音乐睡觉明天再见", "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะ"

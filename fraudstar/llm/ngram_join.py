@@ -313,11 +313,16 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with the document of the smallest id from each group of near duplicates, and all columns.
 
-    Rows without an id stay, as do all rows that share a kept id.
+    Rows without an id stay.  Of rows that share a kept id, one stays for each different text.
     """
     groups = group_near_duplicates(docs, id_column, text_column)
     gone = groups.where("component != id").select(F.col("id").alias("_gone")).distinct()
-    return docs.join(gone, docs[id_column] == F.col("_gone"), "left_anti")
+    # Only rows of repeated ids are compared by text, so that no others are shuffled for it.
+    repeated = docs.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("_repeated")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    same = F.col(id_column) == F.col("_repeated")
+    single = docs.join(repeated, same, "left_anti")
+    several = docs.join(repeated, same, "left_semi").dropDuplicates([id_column, text_column])
+    return single.unionByName(several).join(gone, F.col(id_column) == F.col("_gone"), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

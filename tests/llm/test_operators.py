@@ -73,7 +73,8 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert {(r.id, r.n_ngrams, r.component) for r in got} == {(i, len(s), root[i]) for i, s in sets.items()}
     kept = ngram_join.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {i for i in sets if root[i] == i} | {None}
+    ids = [r.doc_id for r in kept.collect()]
+    assert set(ids) == {i for i in sets if root[i] == i} | {None} and len(ids) == len(set(ids))
 
 
 def test_a_crowd_of_near_copies_keeps_its_links(spark, monkeypatch):

@@ -25,6 +25,8 @@ PLAN_MODULES = [
     "fraudstar.plans.ingest",
     "fraudstar.plans.review",
     "fraudstar.plans.cube",
+    "fraudstar.plans.incremental",
+    "fraudstar.plans.history",
 ]
 
 TABLES = ["card_txn_raw", "dim_customer", "dim_merchant", "dim_date", "fact_transactions", "dashboard_version", "dashboard_row"]

@@ -3,7 +3,8 @@
 Equal lines meet under one hash, however short they are.  Longer lines that differ by one word (changed, added or left out) meet through
 their deletion neighbourhoods: each line emits hashed keys for itself and for ways to leave out one word,
 equal keys are joined, and the candidates are checked word by word.  The earliest line stays, by document
-id and then by line number.
+id and then by line number.  A line goes only for an earlier one that stays itself, so that a chain of small changes
+doesn't shrink to its first line.
 
 A line of n words has n such variants, so a cheap screen comes first.  Two lines one word apart agree in
 their first half or in their last half.  Only lines that share a half with a different line emit variants,
@@ -25,17 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudstar.llm.texts import hash_words, mix, text_slices
+from fraudstar.llm.texts import CHARACTERS_A_WORD, UNSPACED, hash_words, mix, text_slices
 from fraudstar.sources.storage import work_dir
 
 LEAST_NEAR_WORDS = 10
 """From this length on, one word may differ."""
-CHARACTERS_A_WORD = 3
-"""So many characters of a script without spaces count as one word of a line's length."""
 
 _BASE, _ZERO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0)
-#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
-_UNSPACED = re.compile("([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF])")
+_UNSPACED = re.compile(f"([{UNSPACED}])")
 
 
 def words_of(line: str) -> list[bytes]:
@@ -161,15 +159,35 @@ def near_repeats(candidates: DataFrame) -> DataFrame:
     other = F.when(F.col("side") == 0, F.col("longer")).when(F.col("side") == 1, F.col("whole")).otherwise(F.col("changed"))
     pairs = varied.join(earliest, "key").select("number", other.alias("near")).where("near < number").groupBy("number").agg(F.min("near").alias("near"))
     near_texts = candidates.select(F.col("number").alias("near"), F.col("text").alias("near_text"))
-    both = pairs.join(candidates, "number").join(near_texts, "near").select("line", "near", "text", "near_text")
+    both = pairs.join(candidates, "number").join(near_texts, "near").select("number", "line", "near", "text", "near_text")
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = zip(batch.column("text").to_pylist(), batch.column("near_text").to_pylist())
             right = pa.array([one_word_apart(words_of(a), words_of(b)) for a, b in texts], pa.bool_())
-            yield batch.select(["line", "near"]).filter(right)
+            yield batch.select(["number", "line", "near"]).filter(right)
 
-    return both.mapInArrow(verify, "line bigint, near bigint")
+    return both.mapInArrow(verify, "number bigint, line bigint, near bigint")
+
+
+def with_surviving_copy(near: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``near`` whose earlier line stays itself.
+
+    Each line names one earlier line, so chains of them lead back to lines that surely stay; from there on, every other
+    line of a chain goes.  ``up`` jumps to the end of the chain in steps that double, and ``odd`` says whether
+    the way there has an odd length.
+    """
+    spark, number = near.sparkSession, 0
+    steps = near.withColumns({"up": F.col("near"), "odd": F.lit(True)})
+    while True:
+        steps.write.parquet(f"{folder}/chains-{number}")
+        steps, number = spark.read.parquet(f"{folder}/chains-{number}"), number + 1
+        further = steps.select(F.col("number").alias("up"), F.col("up").alias("next"), F.col("odd").alias("next_odd"))
+        if steps.join(further, "up", "left_semi").isEmpty():
+            return steps.where("odd").select("line", "near")
+        steps = steps.join(further, "up", "left").select(
+            "number", "line", "near", F.coalesce("next", "up").alias("up"), (F.col("odd") != F.coalesce("next_odd", F.lit(False))).alias("odd")
+        )
 
 
 def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -188,7 +206,7 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     places = kept("places", number_lines(texts))
     wanted = kept("wanted", lines_sharing_halves(places))
-    near = near_repeats(kept("candidates", read_lines(texts, wanted)))
+    near = with_surviving_copy(near_repeats(kept("candidates", read_lines(texts, wanted))), folder)
     near = near.join(wanted.select(F.col("number").alias("near"), F.col("place").alias("near_place")), "near").select("line", "near_place")
     place = F.struct("id", "line_no")
     firsts = places.groupBy("line").agg(F.min(place).alias("first_place")).join(near, "line", "left")

@@ -2,18 +2,18 @@
 
 The standard library's parser streams a page's events into blocks of text.  Each block has a ratio
 of characters to tags; smoothing these ratios with a Gaussian and cutting them at a threshold marks
-where running text is dense.  The content region is the page's main or article element or, without one, the
-smallest part that leaves out neither dense text nor its headings.  Every block in it is kept, short ones too.  Menus, notices, adverts, forms, comments and
-the like are left out by their elements and class names wherever they stand.
+where running text is dense.  The content is the page's main and article elements or, without them, the
+smallest region that leaves out neither dense text nor its headings.  Every block in it is kept, short ones too.
+Menus, notices, adverts, forms, comments and the like are left out by their elements and names wherever they stand.  A
+longer name that only begins like one of these, as ``related-work``, counts only where there is no running text.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from html.parser import HTMLParser
-from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -54,35 +54,42 @@ SMOOTHING = 2
 """Standard deviation, and reach, of the Gaussian in blocks."""
 ARTICLE_SHARE = 0.9
 """Part of the dense text that a page's main and article elements must hold to be its content."""
+RUNNING_TEXT = 40
+"""Characters a tag from which an element holds running text rather than lists of links or short notes."""
 
-_LEADING_WORD = re.compile(r"(?<!\S)[a-z]+")
+_NAME = re.compile(r"([a-z]+)(\S*)")
 
 
 class Block(NamedTuple):
-    region: tuple[int, ...]
-    """The path of its enclosing elements."""
+    region: int
+    """The innermost region around it."""
     text: str
     tags: int
     rank: int
     """1 to 6 for headings, 7 for other text."""
-    named: tuple[int, ...]
-    """The enclosing elements whose names say that they are not the article."""
+    named: int
+    """The innermost element around it whose name says that it is not the article, or 0."""
 
 
 class PageReader(HTMLParser):
-    """Collects a page's blocks, and which regions are main or article elements."""
+    """Collects a page's blocks, and which regions are main or article elements.
+
+    Regions, and elements with telling names, are numbered as they open; ``parents`` and ``named_parents`` give the one
+    around each, so that deep nesting costs no more than its tags.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.articles: set[int] = set()
         self.rank = 7
-        self.open: list[tuple[str, tuple[int, ...], tuple[int, ...]]] = []
-        self.named: tuple[int, ...] = ()
-        self.names = 0
+        self.open: list[tuple[str, int, int]] = []
+        self.named = 0
+        self.named_parents = [0]
+        self.loosely_named: set[int] = set()
         self.times_open: Counter[str] = Counter()
-        self.region: tuple[int, ...] = ()
-        self.regions = 0
+        self.region = 0
+        self.parents = [0]
         self.pieces: list[str] = []
         self.tags = 0
         self.outside: int | None = None
@@ -123,15 +130,17 @@ class PageReader(HTMLParser):
             self.open.append((tag, self.region, self.named))
             if not self.in_article and tag in ("main", "article") and not self.is_outside(tag, attrs):
                 self.end_block()
-                self.outside, self.named = None, ()  # an element before the article was never closed
+                self.outside, self.named = None, 0  # an element before the article was never closed
             self.times_open[tag] += 1
             if self.outside is None and self.is_outside(tag, attrs):
                 self.end_block()
                 self.outside = len(self.open) - 1
-            elif self.outside is None and self.is_named_outside(tag, attrs):
+            elif self.outside is None and (names := self.outside_names(tag, attrs)):
                 self.end_block()
-                self.names += 1
-                self.named += (self.names,)
+                self.named_parents.append(self.named)
+                self.named = len(self.named_parents) - 1
+                if all(rest and word not in ("comment", "comments") for word, rest in names):
+                    self.loosely_named.add(self.named)
         if self.outside is not None:
             return
         self.tags += 1
@@ -140,11 +149,11 @@ class PageReader(HTMLParser):
             self.tags = 1
             self.rank = int(tag[1]) if tag in HEADINGS else 7
             if tag in REGIONS:
-                self.regions += 1
+                self.parents.append(self.region)
+                self.region = len(self.parents) - 1
                 if tag in ("main", "article"):
                     self.in_article = True
-                    self.articles.add(self.regions)
-                self.region += (self.regions,)
+                    self.articles.add(self.region)
         elif tag == "br":
             self.pieces.append(" ")
 
@@ -178,11 +187,12 @@ class PageReader(HTMLParser):
             return True
         return tag not in ("html", "body", "main") and any(k == "hidden" for k, _ in attrs)
 
-    def is_named_outside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if not attrs or tag in ("html", "body", "main", "article"):
-            return False
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        return bool(names) and not OUTSIDE_WORDS.isdisjoint(_LEADING_WORD.findall(names.lower()))
+    def outside_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> list[tuple[str, str]]:
+        """Names of the element that begin with one of ``OUTSIDE_WORDS``, as that word and the rest."""
+        if not attrs or tag in HEADINGS or tag in ("html", "body", "main", "article"):
+            return []
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
+        return [m.groups() for m in map(_NAME.match, names) if m and m[1] in OUTSIDE_WORDS]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -208,45 +218,78 @@ def dense_sizes(blocks: list[Block]) -> list[int]:
     return (sizes * dense_blocks(sizes / np.maximum(1, [b.tags for b in blocks]))).tolist()
 
 
-def content_region(blocks: list[Block], articles: set[int]) -> tuple[int, ...]:
-    """The region that holds all of a page's content."""
-    sized = list(zip(blocks, dense_sizes(blocks)))
-    held: Counter[tuple[int, ...]] = Counter()
-    for block, size in sized:
-        first = next((depth for depth, r in enumerate(block.region, 1) if r in articles), 0)
-        if first and size:
-            held[block.region[:first]] += size
-    if held and held.total() >= ARTICLE_SHARE * sum(size for _, size in sized):
-        return commonprefix(list(held))
-    chosen: tuple[int, ...] = ()
-    while not articles.intersection(chosen[-1:]):
-        weight: Counter[tuple[int, ...]] = Counter()
-        for block, size in sized:
-            weight[block.region[: len(chosen) + 1]] += size
-        inner = max(weight, key=weight.__getitem__)
-        inside = [(b, size) for b, size in sized if b.region[: len(inner)] == inner]
+def totals(parents: list[int], own: list[float]) -> list[float]:
+    """Each element's own amount and that of all elements within it."""
+    totals = own.copy()
+    for number in range(len(parents) - 1, 0, -1):
+        totals[parents[number]] += totals[number]
+    return totals
+
+
+def within(parents: list[int], marked: Container[int]) -> list[bool]:
+    """Which elements are ``marked`` or stand in one that is."""
+    inside = [0 in marked]
+    for number in range(1, len(parents)):
+        inside.append(number in marked or inside[parents[number]])
+    return inside
+
+
+def in_content(blocks: list[Block], reader: PageReader) -> list[bool]:
+    """Which blocks stand in the part of the page that holds all of its content."""
+    parents, sizes = reader.parents, dense_sizes(blocks)
+    # Main and article elements, with all in them, hold the content if they hold nearly all dense text.
+    in_article = within(parents, reader.articles)
+    held = sum(size for block, size in zip(blocks, sizes) if in_article[block.region])
+    if held and held >= ARTICLE_SHARE * sum(sizes):
+        return [in_article[block.region] for block in blocks]
+
+    own, own_rank = [0] * len(parents), [8] * len(parents)
+    for block, size in zip(blocks, sizes):
+        own[block.region] += size
+        own_rank[block.region] = min(own_rank[block.region], block.rank)
+    weight, rank, inner = totals(parents, own), own_rank.copy(), [[] for _ in parents]
+    for number in range(len(parents) - 1, 0, -1):
+        rank[parents[number]] = min(rank[parents[number]], rank[number])
+        if rank[number] < 8:
+            inner[parents[number]].append(number)
+    chosen = 0
+    while chosen not in reader.articles and inner[chosen]:
+        best = max(reversed(inner[chosen]), key=weight.__getitem__)
         # A heading outside belongs to the content unless a higher one stands inside.
-        highest = min(b.rank for b, _ in inside)
-        if len(inner) == len(chosen) or any(size or b.rank < 7 and b.rank <= highest for b, size in sized if b.region[: len(inner)] != inner):
+        beside = min([own_rank[chosen], *(rank[n] for n in inner[chosen] if n != best)])
+        if weight[best] < weight[chosen] or beside < 7 and beside <= rank[best]:
+            break
+        if not weight[best] and own_rank[chosen] < 8:
             break
-        chosen, sized = inner, inside
-    return chosen
+        chosen = best
+    inside = within(parents, {chosen})
+    return [inside[block.region] for block in blocks]
 
 
-def without_named(blocks: list[Block], articles: set[int]) -> list[Block]:
+def without_named(blocks: list[Block], reader: PageReader) -> list[Block]:
     """Blocks outside the elements that are named as surroundings.
 
-    An element with most of the dense text is content whatever its name, unless an article stands beside it.
+    An element with most of the dense text is content whatever its name, unless an article stands beside it.  So is
+    running text whose name only begins like that of surroundings.
     """
     if not any(b.named for b in blocks):
         return blocks
-    sized = list(zip(blocks, dense_sizes(blocks)))
-    total, held = sum(size for _, size in sized), Counter()
-    for block, size in sized:
-        held.update(dict.fromkeys(block.named, size))
-    article = sum(size for b, size in sized if not b.named and not articles.isdisjoint(b.region))
-    content = {n for n, size in held.items() if 2 * size > total and article <= (1 - ARTICLE_SHARE) * total}
-    return [b for b in blocks if content.issuperset(b.named)]
+    sizes, parents = dense_sizes(blocks), reader.named_parents
+    dense, chars, tags = ([0] * len(parents) for _ in range(3))
+    for block, size in zip(blocks, sizes):
+        dense[block.named] += size
+        chars[block.named] += len(block.text)
+        tags[block.named] += block.tags
+    dense, chars, tags = (totals(parents, own) for own in (dense, chars, tags))
+    total = sum(sizes)
+    in_article = within(reader.parents, reader.articles)
+    article = sum(size for b, size in zip(blocks, sizes) if not b.named and in_article[b.region])
+    content = [True] * len(parents)
+    for number in range(1, len(parents)):
+        main_part = 2 * dense[number] > total and article <= (1 - ARTICLE_SHARE) * total
+        running = number in reader.loosely_named and chars[number] >= RUNNING_TEXT * tags[number]
+        content[number] = content[parents[number]] and (main_part or running)
+    return [b for b in blocks if content[b.named]]
 
 
 def main_text(html: str) -> str:
@@ -255,11 +298,8 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    blocks = without_named(reader.blocks, reader.articles)
-    if not blocks:
-        return ""
-    chosen = content_region(blocks, reader.articles)
-    return "\n".join(b.text for b in blocks if b.region[: len(chosen)] == chosen)
+    blocks = without_named(reader.blocks, reader)
+    return "\n".join(block.text for block, inside in zip(blocks, in_content(blocks, reader)) if inside) if blocks else ""
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

@@ -10,14 +10,14 @@ hold besides: a text with too few words, or mostly made of repeated phrases, alw
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudstar.llm.texts import hash_words, text_slices, windows
+from fraudstar.llm.texts import CHARACTERS_A_WORD, UNSPACED, hash_words, text_slices, windows
 from fraudstar.sources.storage import work_dir
 
 LEAST_WORDS = 50
@@ -46,6 +46,15 @@ _NO_CAPITALS = bytes(b for b in range(256) if not 65 <= b <= 90)
 _NO_MARKS = bytes(b for b in range(256) if b >= 128 or b <= 32 or chr(b).isalpha())
 _LETTER = re.compile(r"[^\W\d_]")
 _SENTENCE_END = re.compile(r"[^\W\d_][.!?…](?=\s|$)")
+_UNSPACED_WORD = re.compile(f"[{UNSPACED}]{{1,{CHARACTERS_A_WORD}}}")
+_WIDE_SENTENCE_END = re.compile("[。！？]")
+
+
+def spaced(text: str) -> str:
+    """The text with spaces and full stops put into scripts that have none, so that the same rules hold for them."""
+    if text.isascii() or not _UNSPACED_WORD.search(text):
+        return text
+    return _UNSPACED_WORD.sub(r" \g<0>", _WIDE_SENTENCE_END.sub(". ", text))
 
 
 def measure(text: str) -> dict[str, int]:
@@ -130,13 +139,13 @@ def estimate(counts: dict[int, int], rounds: int = 200, tolerance: float = 1e-9)
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def measure_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``id``, the main counts, ``base_failed`` and ``votes`` of every text."""
+def measure_texts(docs: DataFrame, id_column: str, text_column: str, prepare: Callable[[str], str] = str) -> DataFrame:
+    """``id``, the main counts, ``base_failed`` and ``votes`` of every text, as ``prepare`` returns it."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
-            counts = [measure(t) for t in texts]
+            counts = [measure(prepare(t)) for t in texts]
             yield pa.RecordBatch.from_pydict(
                 {"id": part.column("id")}
                 | {k: pa.array([c[k] for c in counts], pa.int64()) for k in MEASURES}
@@ -171,15 +180,18 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 def keep_good_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``score_quality`` would keep.
 
+    Unlike there, a text in a script without spaces between words counts a few characters as a word, and isn't
+    rejected for having few.  Null and empty texts go; repeated rows stay or go together.
+
     Texts are measured a second time rather than joined with their verdicts, so that neither texts
     nor ids are shuffled, and rows without an id are judged like any other.
     """
-    known = posteriors(measure_texts(docs, text_column, text_column).select("votes"))
+    known = posteriors(measure_texts(docs, text_column, text_column, spaced).select("votes"))
     good = docs.sparkSession.sparkContext.broadcast({v for v, p in known.items() if p >= LEAST_POSTERIOR})
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, text_column):
-            counts = [measure(t) for t in texts]
+            counts = [measure(spaced(t)) for t in texts]
             yield part.filter(pa.array([not fails_limits(c) and vote(c) in good.value for c in counts], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

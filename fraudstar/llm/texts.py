@@ -18,6 +18,11 @@ import xxhash
 SLICE_CHARS = 2_000_000
 """Characters handled at once in a worker; bounds its memory, not the texts."""
 
+UNSPACED = "\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF"
+"""Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, as a range of a regular expression: no spaces part their words."""
+CHARACTERS_A_WORD = 3
+"""So many characters of such a script count as one word of a text's length."""
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)

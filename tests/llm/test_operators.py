@@ -208,6 +208,51 @@ def test_left_out_elements_end_where_html_ends_them():
     assert main_text.main_text(page).split("\n") == ["Title", long, long, "One", "Two", "Cell", "Last", long]
 
 
+def test_quality_filter_keeps_texts_without_spaces(spark):
+    rng = random.Random(4)
+    clean = ["".join(rng.choice("天地玄黃宇宙洪荒日月盈昃辰宿列張寒來暑往秋收冬藏") + "。" * (i % 18 == 17) for i in range(700)) for _ in range(3)]
+    thai = "".join(rng.choice("กขคงจฉชซญดตถทนบปผฝพฟมยรลวสหอฮ") + " " * (i % 40 == 39) for i in range(900))
+    latin = [sentence(rng, 12) for _ in range(60)]
+    good = [*clean, thai, *(" ".join(rng.sample(latin, 8)) for _ in range(40))]
+    junk = ["哈哈哈" * 300, "#$%& " * 200, "天地玄黃", None, ""]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*good, *junk])], "doc_id long, text string")
+    assert sorted(r.doc_id for r in quality_rules.keep_good_texts(docs).collect()) == list(range(len(good)))
+    assert not any(r.kept for r in quality_rules.score_quality(docs).where("id < 3").collect())
+
+
+def test_lines_go_only_for_lines_that_stay(spark):
+    rng = random.Random(8)
+    chain = [sentence(rng, 12).split()]
+    for at in range(6):
+        chain.append([*chain[-1][:at], f"other{at}", *chain[-1][at + 1 :]])
+    docs = [" ".join(words) for words in chain] + ["\n".join([" ".join(chain[3]), sentence(rng, 14)]), " ".join(chain[0])]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(3)
+    repeats = {(r.id, r.line_no): (r.first_id, r.first_line_no) for r in line_dedup.find_repeated_lines(table).collect()}
+    assert {place for place in repeats if place[0] < 7} == {(1, 0), (3, 0), (5, 0)}
+    assert {(7, 0), (8, 0)} <= set(repeats) and not set(repeats) & set(repeats.values())
+    assert sorted(r.doc_id for r in line_dedup.drop_repeated_lines(table).collect()) == [0, 2, 4, 6, 7]
+
+
+def test_main_text_judges_names_by_what_they_hold():
+    long = " ".join(["Running text that goes on for a good while, as articles do, with several clauses and no links."] * 3)
+    page = f"""<body><article><h1>Title</h1><p>{long}</p><h2 id="related-work">Related work</h2><p>{long}</p>
+    <section id="social-impact"><h2 id="notice-period">Impact</h2><p>{long}</p></section>
+    <div class="related-posts"><ul><li><a>One more</a></li></ul></div><section id="comments"><p>{long}</p></section></article></body>"""
+    assert main_text.main_text(page).split("\n") == ["Title", long, "Related work", long, "Impact", long]
+    assert main_text.main_text(f"<body><article><p>Short</p></article><article><p>{long}</p></article></body>") == f"Short\n{long}"
+
+
+def test_main_text_of_a_table_of_pages(spark):
+    deep = "<div>x" * 32_000
+    rows = [(1, "<p>one</p>", "a", 5), (1, "<p>one</p>", "a", 5), (None, "<p>two &amp; three</p>", None, None), (2, None, "b", 1), (3, "", "c", 1), (4, deep, "d", 1)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string, n_chars int")
+    found = sorted(map(tuple, main_text.extract_main_text(pages).collect()), key=repr)
+    assert found == sorted([
+        (1, "one", 3), (1, "one", 3), (None, "two & three", 11), (2, "", 0), (3, "", 0), (4, "\n".join("x" * 32_000), 63_999),
+    ], key=repr)
+    assert main_text.extract_main_text(pages.where("page_id > 9")).collect() == []
+
+
 def test_main_text_keeps_all_parts_of_the_content():
     long, short = " ".join(["Running text that goes on and on."] * 40), "A short part."
     pages = [

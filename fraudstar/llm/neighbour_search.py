@@ -30,7 +30,7 @@ BEAM = 128
 """Nearest points that a query remembers; it stops when it has visited the neighbours of all of them."""
 
 SETTLED = 0.05
-"""Rounds end when a smaller share of the links is new."""
+"""Rounds, and steps of a search, end when a smaller share of the links is new."""
 
 MOST_ROUNDS = 15
 GROUP_POINTS = 512
@@ -40,6 +40,9 @@ GROUPINGS = 4
 PLANES = 40
 SEED = 11
 BLOCK_CENTRES = 4096
+LEAST_BLOCKS = 16
+"""Small tables are cut into so many blocks, to keep all cores at work."""
+
 BLOCK_QUERIES = 256
 SCORES_AT_ONCE = 1_000_000
 
@@ -120,6 +123,7 @@ def visit(visits: pa.Table, points: pa.Table) -> pa.Table:
 
 def score_in_blocks(pairs: DataFrame, needed: Column, points: DataFrame, score: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
     """``score`` applied to each block of ``pairs`` with the ``points`` named by the array ``needed`` of its rows."""
+    pairs = pairs.repartition("block")
     wanted = pairs.select(F.col("block").alias("goes_to"), F.explode(needed).alias("id")).distinct()
     return pairs.groupBy("block").cogroup(wanted.join(points, "id").groupBy("goes_to")).applyInArrow(score, LINK_SQL)
 
@@ -127,7 +131,7 @@ def score_in_blocks(pairs: DataFrame, needed: Column, points: DataFrame, score:
 def best_links(links: DataFrame, k: int) -> DataFrame:
     """The ``k`` best links of each ``a``; Spark cuts them to ``k`` in each task before it exchanges them."""
     order = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-    return links.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank")
+    return links.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def in_block(column: str, n_blocks: int) -> Column:
@@ -148,16 +152,16 @@ def neighbour_graph(points: DataFrame, path: str) -> DataFrame:
     """Links ``a``, ``b`` and ``score`` from each of ``points`` (``id`` and ``unit``) to its nearest found; rounds are written to ``path``."""
     spark = points.sparkSession
     size = points.count()
-    n_blocks = max(1, math.ceil(size / BLOCK_CENTRES))
+    n_blocks = max(LEAST_BLOCKS, math.ceil(size / BLOCK_CENTRES))
     meetings = first_meetings(points, size)
-    links = spark.createDataFrame([], f"{LINK_SQL}, fresh boolean")
+    links = spark.createDataFrame([], f"{LINK_SQL}, fresh boolean, rank int")
     # Later, a point is introduced in many blocks, so that a share of its links from each is enough.
     most = max(LINKS // 4, 2 * LINKS // n_blocks)
     for number in range(MOST_ROUNDS):
-        bars = links.groupBy(F.col("a").alias("id")).agg(F.when(F.count(F.lit(1)) >= LINKS, F.min("score")).alias("bar"))
+        bars = links.where(F.col("rank") == LINKS).select(F.col("a").alias("id"), F.col("score").alias("bar"))
         known = points.select("id", "unit").join(bars, "id", "left").withColumn("bar", F.coalesce("bar", F.lit(-2.0)).cast("float"))
         proposed = score_in_blocks(meetings.withColumn("block", in_block("centre", n_blocks)), F.array("member"), known, partial(introduce, most=LINKS if number == 0 else most))
-        both = links.withColumn("fresh", F.lit(False)).unionByName(proposed.withColumn("fresh", F.lit(True)))
+        both = links.drop("rank").withColumn("fresh", F.lit(False)).unionByName(proposed.withColumn("fresh", F.lit(True)))
         merged = both.repartition("a").groupBy("a", "b").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
         best_links(merged, LINKS).write.parquet(f"{path}/links-{number}")
         links = spark.read.parquet(f"{path}/links-{number}")
@@ -165,32 +169,37 @@ def neighbour_graph(points: DataFrame, path: str) -> DataFrame:
         if fresh <= SETTLED * total:
             break
         # Fresh neighbours meet first; a point that very many link to meets a random part of them.
-        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "score", "fresh"))
+        ends = links.select("a", "b", "fresh").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "fresh"))
         order = Window.partitionBy("centre").orderBy(F.desc("fresh"), F.xxhash64(F.lit(number), "member"))
         meetings = (
             ends.select(F.col("a").alias("centre"), F.col("b").alias("member"), "fresh")
             .withColumns({"seat": F.row_number().over(order), "any_fresh": F.first("fresh").over(order)})
             .where(F.col("seat") <= 2 * LINKS).where("any_fresh").select("centre", "member", "fresh")
         )
-    return links.drop("fresh")
+    return links.drop("fresh", "rank")
 
 
 def greedy_search(queries: DataFrame, links: DataFrame, points: DataFrame, path: str) -> DataFrame:
     """The nearest points found from each of ``queries`` (``a``, a point of the graph) as links; steps are written to ``path``."""
     spark = points.sparkSession
-    n_blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
+    n_blocks = max(LEAST_BLOCKS, math.ceil(queries.count() / BLOCK_QUERIES))
     back = best_links(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"), LINKS)
-    links.unionByName(back).select(F.col("a").alias("b"), F.col("b").alias("next")).distinct().write.parquet(f"{path}/ways")
+    links.unionByName(back.drop("rank")).select(F.col("a").alias("b"), F.col("b").alias("next")).distinct().write.parquet(f"{path}/ways")
     ways = spark.read.parquet(f"{path}/ways")
     links.join(queries, "a", "left_semi").withColumn("fresh", F.lit(True)).write.parquet(f"{path}/beam-0")
     beam, number = spark.read.parquet(f"{path}/beam-0"), 0
-    while not beam.where("fresh").isEmpty():
+    while True:
+        total, fresh = beam.agg(F.count(F.lit(1)), F.count_if("fresh")).first()
+        if fresh <= SETTLED * total:
+            break
         number += 1
-        visits = beam.where("fresh").join(ways, "b").select("a", F.col("next").alias("b")).where("a != b").distinct()
-        # A point that fell out of the beam may be visited again, but can't come back.
-        visits = visits.join(beam.select("a", "b"), ["a", "b"], "left_anti").withColumn("block", in_block("a", n_blocks))
+        visits = beam.where("fresh").join(ways, "b").select("a", F.col("next").alias("b")).where("a != b")
+        visits = visits.withColumn("block", in_block("a", n_blocks)).distinct()
         scored = score_in_blocks(visits, F.array("a", "b"), points.select("id", "unit"), visit).withColumn("fresh", F.lit(True))
-        best_links(beam.withColumn("fresh", F.lit(False)).unionByName(scored), BEAM).write.parquet(f"{path}/beam-{number}")
+        # A point that was visited before may come again; it isn't fresh then.
+        both = beam.withColumn("fresh", F.lit(False)).unionByName(scored).repartition("a")
+        both = both.groupBy("a", "b").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
+        best_links(both, BEAM).drop("rank").write.parquet(f"{path}/beam-{number}")
         beam = spark.read.parquet(f"{path}/beam-{number}")
     return beam.drop("fresh")
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraudstar.sources.schemas import RAW
 from fraudstar.sources.storage import exists, work_dir
 from fraudstar.sources.tables import read_raw
 
@@ -26,6 +27,14 @@ RECORD = T.StructType([
 ])
 
 
+BATCH = T.StructField("load_batch", T.StringType(), True)
+
+
+def staged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All written staging lines, committed or not; reading by ``schema`` also works while there are none."""
+    return spark.read.schema(T.StructType([*schema.fields, BATCH])).parquet(path)
+
+
 def load_record(spark: SparkSession, record_path: str) -> DataFrame:
     if not exists(spark, record_path):
         return spark.createDataFrame([], RECORD)
@@ -33,10 +42,10 @@ def load_record(spark: SparkSession, record_path: str) -> DataFrame:
 
 
 def read_staging(spark: SparkSession, staging_path: str, record_path: str) -> DataFrame:
-    """The committed staging lines: those of files that the load record lists with their batch."""
+    """The committed staging lines: those of files that the load record lists with their batch; none before the first."""
     committed = load_record(spark, record_path).select("load_batch", "src_file")
     if not exists(spark, staging_path):
-        return None
+        return spark.createDataFrame([], T.StructType([*RAW.fields, BATCH]))
     return spark.read.parquet(staging_path).join(committed, ["load_batch", "src_file"], "left_semi")
 
 
@@ -52,7 +61,7 @@ def load_new_files(spark: SparkSession, deliveries: DataFrame, staging_path: str
     new_lines.withColumn("load_batch", F.lit(batch)).write.mode("append").partitionBy("load_batch").parquet(
         staging_path
     )
-    written = spark.read.parquet(staging_path).where(F.col("load_batch") == batch)
+    written = staged(spark, staging_path, deliveries.schema).where(F.col("load_batch") == batch)
     record = written.groupBy("src_file").agg(
         F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("rows_loaded")
     ).withColumn("load_batch", F.lit(batch))

@@ -25,6 +25,14 @@ def _is_fraud() -> Column:
     return (F.col("is_fraud") == 1).cast("int")
 
 
+def value_text(c: str, kind: str) -> Column:
+    """A column's values as text that is equal for equal values: -0.0 reads as 0.0."""
+    col = F.col(c)
+    if kind in ("double", "float"):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    return col.cast("string")
+
+
 def staging_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values of every column of the feed.
 
@@ -35,14 +43,8 @@ def staging_column_profile(spark: SparkSession, root: str) -> DataFrame:
     raw = read_raw(spark, root)
     types = dict(raw.dtypes)
 
-    def as_text(c: str) -> Column:
-        col = F.col(c)
-        if types[c] in ("double", "float"):
-            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
-        return col.cast("string")
-
     pairs = raw.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("value")) for c in raw.columns])).alias("p")
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), value_text(c, types[c]).alias("value")) for c in raw.columns])).alias("p")
     ).select("p.column_name", "p.value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     per_column = per_value.groupBy("column_name").agg(
@@ -128,10 +130,11 @@ def customer_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
         F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("street").isNotNull()
     )
     attrs = ["gender", "dob", "job", "city", "state", "zip", "lat", "lng", "city_pop"]
+    types = dict(raw.dtypes)
     stacked = raw.select(
         *CARDHOLDER_KEY,
         F.explode(F.array(*[
-            F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in attrs
+            F.struct(F.lit(a).alias("attribute"), value_text(a, types[a]).alias("value")) for a in attrs
         ])).alias("s"),
     ).select(*CARDHOLDER_KEY, "s.attribute", "s.value").where(F.col("value").isNotNull())
     spelled = stacked.groupBy(*CARDHOLDER_KEY, "attribute", "value").agg(F.count(F.lit(1)).alias("n"))

@@ -225,13 +225,15 @@ def dim_date_build(spark: SparkSession, root: str, output: str | None = None) ->
 
 def fact_transactions_build(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Builds and writes the three dimensions, then the fact against the written dimensions,
-    partitioned by transaction month.  Returns the fact."""
+    partitioned by transaction month.  Returns the fact.  What was left out, and why, is written beside
+    it as ``fact_left_out``."""
     out = output or work_dir(spark, "star")
     raw = read_raw(spark, root)
     customers = _written(spark, customer_dimension(raw), f"{out}/dim_customer")
     merchants = _written(spark, merchant_dimension(raw), f"{out}/dim_merchant")
     _written(spark, date_dimension(raw), f"{out}/dim_date")
     fact = _written(spark, with_month(fact_table(raw, customers, merchants)), f"{out}/fact_transactions", ["year_month"])
+    _written(spark, fact_left_out(raw), f"{out}/fact_left_out")
     return fact.select(*FACT_COLUMNS)
 
 

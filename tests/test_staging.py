@@ -135,3 +135,13 @@ def test_column_profile_against_brute_force(spark, data_dir):
         expected = (len(col), int(col.isna().sum()), int(col.dropna().nunique()))
         assert got[c] == expected, c
 
+
+def test_an_empty_feed_loads_nothing(spark, tmp_root):
+    write_raw(spark, tmp_root, [])
+    assert ingest.staging_incremental_load(spark, tmp_root, f"{tmp_root}/out").collect() == []
+    assert ingest.read_staging(spark, f"{tmp_root}/out/staging", f"{tmp_root}/out/load_record").collect() == []
+
+
+def test_numbers_conflict_by_value(spark, tmp_root):
+    write_raw(spark, tmp_root, [raw_line(lat=0.0), raw_line(lat=-0.0, row_idx=1, city="Elsewhere")])
+    assert [(r.attribute, r.value_count) for r in staging.customer_attribute_conflicts(spark, tmp_root).collect()] == [("city", 2)]

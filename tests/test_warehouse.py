@@ -128,3 +128,10 @@ def test_fact_dedup_keeps_least_id_and_null_numbers(spark):
             (4, 1, 1, 1, D("1"), None, 0)]
     fact = spark.createDataFrame(rows, FACT_TRANSACTIONS)
     assert sorted(r.transaction_id for r in quality.dedup_fact(fact).collect()) == [1, 2, 4]
+
+
+def test_fact_build_reports_the_lines_left_out(spark, tmp_root):
+    write_raw(spark, tmp_root, [raw_line(), raw_line(row_idx=1, street=None), raw_line(row_idx=2, trans_datetime="2019-02-30 10:00:00")])
+    assert warehouse.fact_transactions_build(spark, tmp_root, f"{tmp_root}/star").count() == 1
+    left_out = {r.outcome: r.lines for r in spark.read.parquet(f"{tmp_root}/star/fact_left_out").collect() if r.lines}
+    assert left_out == {"staged": 3, "loaded": 1, "left_out": 2, "null_street": 1, "bad_trans_datetime": 1}

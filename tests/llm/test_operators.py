@@ -394,7 +394,18 @@ def test_benchmark_matches_equal_plain_search(docs, texts, monkeypatch, block_ch
         wanted[i] = (len(words), hit, found)
     for r in decontamination.find_benchmark_text(docs, benchmark).where("id IS NOT NULL").collect():
         hit = {p for m in r.matches for p in range(m.start, m.start + m.words)}
-        assert (r.n_words, hit, {m.item for m in r.matches}) == wanted[r.id]
+        assert (r.n_words, hit, {item for m in r.matches for item in m["items"]}) == wanted[r.id]
     clean = decontamination.drop_contaminated(docs, benchmark).where("doc_id IS NOT NULL")
     assert {r.doc_id for r in clean.collect()} == {i for i, (_, hit, _) in wanted.items() if not hit}
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_shared_preambles_are_searched_once():
+    rng = random.Random(5)
+    preamble = sentence(rng, 30)
+    items = [f"{preamble} question{k} " + sentence(rng, 12) for k in range(2000)]
+    suffixes = decontamination.benchmark_suffixes(items)
+    assert len(suffixes.item_sets) <= 2001 + 2000
+    found = decontamination.find_matches([f"{preamble} other text {k}" for k in range(2000)] + [items[7]], suffixes)
+    assert all(len(matches) == 1 and len(suffixes.item_sets[matches[0][0]]) == 2000 for _, matches in found[:-1])
+    assert {k for items, _, _ in found[-1][1] for k in suffixes.item_sets[items]} == set(range(2000))

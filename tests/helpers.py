@@ -27,6 +27,7 @@ PLAN_MODULES = [
     "fraudstar.plans.cube",
     "fraudstar.plans.incremental",
     "fraudstar.plans.history",
+    "fraudstar.plans.journeys",
 ]
 
 TABLES = ["card_txn_raw", "dim_customer", "dim_merchant", "dim_date", "fact_transactions", "dashboard_version", "dashboard_row"]

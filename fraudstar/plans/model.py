@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fraudstar.functions.calendar import parse_ymd
 from fraudstar.functions.geo import haversine_km
 from fraudstar.functions.text import text_key
-from fraudstar.plans.risk import current_lines, epoch_seconds
+from fraudstar.plans.risk import current_lines, with_card_window
 from fraudstar.sources.storage import work_dir
 
 # Transactions before this time train the model; the rest test it.
@@ -37,14 +37,7 @@ NUMERIC_FEATURES = [
 def feature_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per current transaction: trans_num, txn_time, label and raw features."""
     extra = ["category", "gender", "dob", "city_pop", "lat", "lng", "merch_lat", "merch_lng"]
-    lines = current_lines(spark, root, extra).withColumn("__s", epoch_seconds(F.col("txn_time")))
-    day = 86400
-    own = lines.withColumn("__chunk", F.floor(F.col("__s") / day)).withColumn("__own", F.lit(True))
-    context = own.withColumn("__chunk", F.col("__chunk") + 1).withColumn("__own", F.lit(False))
-    w = Window.partitionBy("cc_num", "__chunk").orderBy("__s").rangeBetween(-day, 0)
-    counted = own.unionByName(context).select(
-        "*", F.count(F.lit(1)).over(w).alias("__n"), F.sum("amt").over(w).alias("__amt")
-    ).where("__own")
+    counted = with_card_window(current_lines(spark, root, extra))
     amount = F.coalesce(F.col("amt").cast("double"), F.lit(0.0))
     prior_n = (F.col("__n") - 1).cast("double")
     prior_amt = F.coalesce(F.col("__amt").cast("double") - amount, F.lit(0.0))
@@ -69,6 +62,13 @@ def feature_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def kept_feature_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``feature_lines``, written once: training passes over its lines many times."""
+    path = work_dir(spark, "fraud_features")
+    feature_lines(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     cut = F.lit(TEST_FROM).cast("timestamp_ntz")
     return lines.where(F.col("txn_time") < cut), lines.where(F.col("txn_time") >= cut)
@@ -124,9 +124,8 @@ def _scores(model: PipelineModel, lines: DataFrame) -> DataFrame:
     )
 
 
-def train(spark: SparkSession, root: str, model_path: str) -> DataFrame:
-    """Train on lines before the cut, save the model and its metrics; return the metrics."""
-    lines = feature_lines(spark, root)
+def train(spark: SparkSession, lines: DataFrame, model_path: str) -> DataFrame:
+    """Train on the feature ``lines`` before the cut, save the model and its metrics; return the metrics."""
     training, test = _split(lines)
     classifier().fit(training).write().overwrite().save(f"{model_path}/model")
     # Score with the saved model: a freshly fitted forest keeps a training summary that refers
@@ -148,19 +147,24 @@ def train(spark: SparkSession, root: str, model_path: str) -> DataFrame:
 
 def fraud_classifier_train(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Trains the classifier (saved under ``model_path``) and returns its test metrics."""
-    return train(spark, root, model_path or work_dir(spark, "fraud_model"))
+    return train(spark, kept_feature_lines(spark, root), model_path or work_dir(spark, "fraud_model"))
+
+
+def score_lines(lines: DataFrame, model_path: str) -> DataFrame:
+    """Fraud probability of every test line among the feature ``lines`` under the model saved at ``model_path``."""
+    _, test = _split(lines)
+    return _scores(PipelineModel.load(f"{model_path}/model"), test).select("trans_num", F.col("score").alias("fraud_score"))
 
 
 def score(spark: SparkSession, root: str, model_path: str) -> DataFrame:
-    """Fraud probability of every test line under the model saved at ``model_path``."""
-    model = PipelineModel.load(f"{model_path}/model")
-    _, test = _split(feature_lines(spark, root))
-    return _scores(model, test).select("trans_num", F.col("score").alias("fraud_score"))
+    """Fraud probability of every test line under ``root``."""
+    return score_lines(feature_lines(spark, root), model_path)
 
 
 def fraud_classifier_score(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Scores the test lines; trains a model first when no saved one is given."""
-    if model_path is None:
-        model_path = work_dir(spark, "fraud_model")
-        train(spark, root, model_path)
-    return score(spark, root, model_path)
+    if model_path is not None:
+        return score(spark, root, model_path)
+    model_path, lines = work_dir(spark, "fraud_model"), kept_feature_lines(spark, root)
+    train(spark, lines, model_path)
+    return score_lines(lines, model_path)

@@ -7,6 +7,7 @@ import importlib
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import functions as F
 
 from fraudstar.sources import schemas
 
@@ -90,3 +91,14 @@ def raw_line(**kw) -> tuple:
 
 def write_raw(spark, root: str, lines: list[tuple]) -> None:
     write_table(spark, root, "card_txn_raw", lines, schemas.RAW)
+
+
+def counted(spark, lines):
+    """``lines`` and a counter of how often one of them is read."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(number):
+        seen.add(1)
+        return number
+
+    return lines.withColumn("trans_num", F.udf(count, "string").asNondeterministic()("trans_num")), seen

@@ -2,7 +2,10 @@
 
 import random
 
-from fraudstar.plans import model
+import pytest
+
+from fraudstar.plans import model, risk
+from helpers import counted
 
 
 def test_auc_counts_ties_half_against_brute_force(spark):
@@ -36,3 +39,15 @@ def test_training_works_in_a_session_that_has_observed_metrics(spark, data_dir,
     assert seen.get["n"] == 3
     metrics = dict(model.fraud_classifier_train(spark, f"{data_dir}/sf0.01", tmp_root).collect())
     assert metrics["test_lines"] > 0
+
+
+@pytest.mark.parametrize("query", [model.fraud_classifier_score])
+def test_the_feed_is_read_once_for_training_and_scores(spark, data_dir, monkeypatch, query):
+    root = f"{data_dir}/sf0.001"
+    lines, seen = counted(spark, risk.read_raw(spark, root))
+    small = model.classifier()
+    small.getStages()[-1].setNumTrees(2)
+    monkeypatch.setattr(risk, "read_raw", lambda *_: lines)
+    monkeypatch.setattr(model, "classifier", lambda: small)
+    assert query(spark, root).count() > 0
+    assert seen.value == spark.read.parquet(f"{root}/card_txn_raw.parquet").count()

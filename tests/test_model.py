@@ -41,7 +41,7 @@ def test_training_works_in_a_session_that_has_observed_metrics(spark, data_dir,
     assert metrics["test_lines"] > 0
 
 
-@pytest.mark.parametrize("query", [model.fraud_classifier_score])
+@pytest.mark.parametrize("query", [model.fraud_classifier_train, model.fraud_classifier_score])
 def test_the_feed_is_read_once_for_training_and_scores(spark, data_dir, monkeypatch, query):
     root = f"{data_dir}/sf0.001"
     lines, seen = counted(spark, risk.read_raw(spark, root))

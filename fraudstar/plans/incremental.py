@@ -37,6 +37,12 @@ CHANGES = T.StructType([
 ])
 SCHEMAS = STAR_SCHEMAS | {"fact_transactions": MONTHLY_FACT, "changes": CHANGES}
 
+LINE_COLUMNS = [
+    "trans_num", "trans_datetime", "amt", "is_fraud", *CARDHOLDER_KEY, "gender", "dob", "job", "city", "state", "lat", "lng", "city_pop",
+    *MERCHANT_KEY, "merch_lat", "merch_lng",
+]
+"""What facts and dimension rows are made of."""
+
 NO_MONTH = 0
 """The month of facts without a known date."""
 
@@ -59,9 +65,12 @@ def adopt_star(star: PartedTables, tables: dict[str, DataFrame]) -> None:
     star.publish([*parts, *star.write(load, "fact_transactions", typed(fact, "fact_transactions"), "year_month")])
 
 
-def numbered_after(rows: DataFrame, keys: list[str], id_column: str, present: DataFrame) -> DataFrame:
-    """``rows`` with ids that go on from the greatest in ``present``."""
-    greatest = present.agg(F.max(id_column)).first()[0] or 0
+def greatest_id(present: DataFrame, id_column: str) -> int:
+    return present.agg(F.max(id_column)).first()[0] or 0
+
+
+def numbered_after(rows: DataFrame, keys: list[str], id_column: str, greatest: int) -> DataFrame:
+    """``rows`` with ids that go on from ``greatest``."""
     return hashed_ids(rows.drop(id_column), keys, id_column).withColumn(id_column, F.col(id_column) + greatest)
 
 
@@ -93,18 +102,21 @@ def load_lines(star: PartedTables, lines: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{scratch}/{name}")
 
     fact = star.read("fact_transactions")
-    latest = latest_by_key(lines, "trans_num", VERSION_ORDER, lines.columns)
-    line_values = F.struct(F.col("amt").cast("decimal(10,2)").alias("amount"), F.col("is_fraud").cast("int").alias("is_fraud"))
-    loaded = fact.select("trans_num", "year_month", F.struct("amount", "is_fraud").alias("stored"))
-    compared = latest.select("trans_num", line_values.alias("now")).join(loaded, "trans_num")
-    corrected = kept(compared.groupBy("trans_num", "now").agg(
-        F.bool_or(~F.col("stored").eqNullSafe(F.col("now"))).alias("differs"), F.collect_set("year_month").alias("months")
-    ).where("differs").select("trans_num", "now", "months"), "corrected")
-    new = kept(fact_lines(latest).join(fact, "trans_num", "left_anti").withColumnRenamed("__t", "full_date"), "new")
+    latest = latest_by_key(lines, "trans_num", VERSION_ORDER, LINE_COLUMNS).withColumn(
+        "now", F.struct(F.col("amt").cast("decimal(10,2)").alias("amount"), F.col("is_fraud").cast("int").alias("is_fraud"))
+    )
+    loaded = fact.groupBy("trans_num").agg(
+        F.collect_set(F.struct("amount", "is_fraud")).alias("stored"), F.collect_set("year_month").alias("months")
+    )
+    differs = F.exists("stored", lambda stored: ~stored.eqNullSafe(F.col("now")))
+    news = kept(latest.join(loaded, "trans_num", "left").where(F.col("stored").isNull() | differs).drop("stored"), "news")
+    corrected = news.where("months IS NOT NULL").select("trans_num", "now", "months")
+    new = fact_lines(news.where("months IS NULL")).withColumnRenamed("__t", "full_date")
     if new.isEmpty() and corrected.isEmpty():
         return spark.createDataFrame([], CHANGES)
 
-    parts, ids = [], new
+    parts, greatest = [], {}
+    facts = new.select("trans_num", "now.*", "full_date", *CARDHOLDER_KEY, *MERCHANT_KEY)
     dimensions: list[tuple[str, str, dict[str, str], Callable[[DataFrame], DataFrame]]] = [
         ("dim_customer", "customer_id", {c: c for c in CARDHOLDER_KEY}, customer_dimension),
         ("dim_merchant", "merchant_id", dict(zip(MERCHANT_KEY, ["merchant_name", "category"])), merchant_dimension),
@@ -112,21 +124,20 @@ def load_lines(star: PartedTables, lines: DataFrame) -> DataFrame:
     ]
     for name, id_column, keys, build in dimensions:
         present = star.read(name)
+        greatest[id_column] = greatest_id(present, id_column)
         known = kept(matched_ids(new, keys, present, id_column), f"known_{name}")
         missing = new.join(known, list(keys), "left_anti")
-        added = numbered_after(build(missing), list(keys.values()), id_column, present)
+        added = numbered_after(build(missing), list(keys.values()), id_column, greatest[id_column])
         parts += star.write(load, name, typed(added, name))
         added = spark.read.schema(SCHEMAS[name]).parquet(f"{star.path}/{parts[-1].folder}")
-        either = known.withColumn(f"known_{id_column}", F.col(id_column)).unionByName(
-            matched_ids(missing, keys, added, id_column).withColumn(f"known_{id_column}", F.lit(None).cast("long"))
-        )
-        ids = ids.join(either, list(keys))
-    facts = numbered_after(
-        ids.select("*", F.col("amt").alias("amount"), (F.year("full_date") * 100 + F.month("full_date")).alias("year_month")),
-        ["trans_num"], "transaction_id", fact,
-    )
-    facts = kept(facts, "facts")
-    parts += star.write(load, "fact_transactions", typed(facts, "fact_transactions"), "year_month")
+        # Written, so that Spark knows how few cardholders and merchants there are and leaves the facts in place.
+        ids = kept(known.unionByName(matched_ids(missing, keys, added, id_column)), f"ids_{name}")
+        if name == "dim_date":
+            facts = facts.withColumn("year_month", F.year("full_date") * 100 + F.month("full_date"))
+            facts = numbered_after(facts, ["trans_num"], "transaction_id", greatest_id(fact, "transaction_id"))
+        facts = facts.join(ids, list(keys)).drop(*keys)
+    inserted = star.write(load, "fact_transactions", typed(facts, "fact_transactions"), "year_month")
+    parts += inserted
 
     months = {r.month for r in corrected.select(F.explode("months").alias("month")).distinct().collect()}
     replaced = [p for p in star.state()[1] if p.table_name == "fact_transactions" and p.month in months]
@@ -134,9 +145,10 @@ def load_lines(star: PartedTables, lines: DataFrame) -> DataFrame:
         fixed = star.read("fact_transactions", months).join(corrected.select("trans_num", "now"), "trans_num", "left")
         fixed = fixed.withColumns({c: F.when(F.col("now").isNotNull(), F.col(f"now.{c}")).otherwise(F.col(c)) for c in ("amount", "is_fraud")})
         parts += star.write(f"{load}/corrected", "fact_transactions", typed(fixed, "fact_transactions"), "year_month")
-    changes = facts.withColumn("action", F.lit("inserted")).unionByName(
-        corrected.select("trans_num", "now.*", F.lit("updated").alias("action")), allowMissingColumns=True
-    )
+    facts = star.read_parts("fact_transactions", inserted)
+    changes = facts.withColumn("action", F.lit("inserted")).withColumns({
+        f"known_{i}": F.when(F.col(i) <= before, F.col(i)) for i, before in greatest.items()
+    }).unionByName(corrected.select("trans_num", "now.*", F.lit("updated").alias("action")), allowMissingColumns=True)
     changed = star.write(load, "changes", typed(changes, "changes"))
     star.publish([*parts, *changed], replaced)
     return spark.read.schema(CHANGES).parquet(f"{star.path}/{changed[0].folder}")

@@ -47,7 +47,11 @@ class PartedTables:
 
     def read(self, name: str, months: Collection[int] | None = None) -> DataFrame:
         """Table ``name``, or its parts of some ``months``; empty if it has none."""
-        folders = [f"{self.path}/{p.folder}" for p in self.state()[1] if p.table_name == name and (months is None or p.month in months)]
+        return self.read_parts(name, [p for p in self.state()[1] if p.table_name == name and (months is None or p.month in months)])
+
+    def read_parts(self, name: str, parts: Iterable[Part]) -> DataFrame:
+        """Some ``parts`` of table ``name``, current or not."""
+        folders = [f"{self.path}/{p.folder}" for p in parts]
         if not folders:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(*folders)

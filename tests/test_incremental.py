@@ -4,10 +4,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from helpers import raw_line, write_raw, write_star
+from helpers import counted, raw_line, write_raw, write_star
 
-from fraudstar.plans.incremental import star_at, star_incremental_load
+from fraudstar.plans.incremental import adopt_star, load_lines, star_at, star_incremental_load
 from fraudstar.sources.parted import PartedTables
+from fraudstar.sources.schemas import STAR_SCHEMAS
+from fraudstar.sources.tables import read_raw, read_table
 
 ADA = (7, "Ada", "Lovel", "F", dt.date(1980, 1, 1), "Engineer", "1 Test Road", "Testville", "TX", None, None, 1000)
 SHOP = (3, "Test Shop", "grocery_instore", None, None)
@@ -87,3 +89,11 @@ def test_a_load_that_stopped_is_simply_repeated(spark, root, tmp_path, monkeypat
     assert len(facts(star_at(spark, out))) == 5
     assert sorted(map(tuple, star_incremental_load(spark, root, out).collect())) == EXPECTED
     assert len(facts(star_at(spark, out))) == 8
+
+
+def test_a_load_reads_the_feed_once(spark, root, tmp_path):
+    star = star_at(spark, str(tmp_path / "star"))
+    adopt_star(star, {name: read_table(spark, root, name) for name in STAR_SCHEMAS})
+    lines, seen = counted(spark, read_raw(spark, root))
+    assert sorted(map(tuple, load_lines(star, lines).collect())) == EXPECTED
+    assert seen.value == 9

@@ -20,14 +20,13 @@ from fraudstar.functions.measures import (
     money,
     share_pct,
 )
-from fraudstar.operators.rollup import summarize_per_key
-from fraudstar.plans.reports import by_merchant, date_dim
+from fraudstar.plans.reports import by_merchant
 from fraudstar.sources.tables import open_star
 
 
 def _monthly(spark: SparkSession, root: str, measures) -> DataFrame:
     star = open_star(spark, root)
-    return summarize_per_key(star.per_key("date_id", measures), "date_id", date_dim(star), measures, (), ["year", "month"])
+    return star.per_calendar(measures, ["year", "month"])
 
 
 def monthly_moving_average(spark: SparkSession, root: str, months: int = 3) -> DataFrame:

@@ -1,9 +1,13 @@
 """Refreshes: the dashboard publishes exactly the reports, and a second star refresh writes the
 same tables."""
 
+import datetime as dt
+from decimal import Decimal
+
 from fraudstar.plans import refresh
 from fraudstar.sources.storage import TableSet
-from helpers import rows
+from fraudstar.sources.tables import shared_star
+from helpers import rows, write_star
 
 
 def test_dashboard_tables_equal_the_reports(spark, data_dir, tmp_root):
@@ -30,3 +34,16 @@ def test_star_refresh_is_repeatable(spark, data_dir, tmp_root):
         assert rows(spark.read.parquet(f"{star.root(v2)}/{name}.parquet").collect()) == content, name
     assert first["staging"] == spark.read.parquet(f"{root}/card_txn_raw.parquet").count()
     assert first["staging"] >= first["fact_transactions"] + first["quarantine"]
+
+
+def test_reports_by_time_share_one_row_per_hour(spark, tmp_root):
+    times = [dt.datetime(2019, 3, 7, 9, 5, second) for second in range(50)]
+    write_star(
+        spark, tmp_root,
+        fact=[(i, None, None, i, Decimal("2.00"), f"t{i}", 0) for i in range(50)],
+        dates=[(i, t, 2019, 3, 7, 9, "Thursday", 0) for i, t in enumerate(times)],
+    )
+    with shared_star(spark, tmp_root) as star:
+        assert sum(shared.count() for shared in star.cubes.values()) == 1
+        (hour,) = refresh.reports.hourly_activity(spark, tmp_root).collect()
+    assert hour == refresh.reports.hourly_activity(spark, tmp_root).first() and hour.txn_count == 50

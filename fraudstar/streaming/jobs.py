@@ -3,7 +3,7 @@
 Delivered files land in one folder; Structured Streaming's file source reads each file once,
 oldest first, and records its progress in the query's checkpoint, so a restart resumes after
 the last committed batch.  A line repeats only within its file, so each batch drops its own repeats
-and no state grows with the lines read.  A batch that is replayed after a failure writes exactly
+where they would count, and no state grows with the lines read.  A batch that is replayed after a failure writes exactly
 what its first attempt wrote, so every job counts each line once across restarts.
 
 - ``ingest_staging``: each batch's lines into a staging folder partitioned by batch.
@@ -54,9 +54,9 @@ def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int | No
 
 
 def _each_batch(lines: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
-    """Give ``write`` all lines delivered so far, batch by batch, without repeats."""
+    """Give ``write`` all lines delivered so far, batch by batch, as delivered."""
     query = (
-        lines.writeStream.foreachBatch(lambda batch, batch_id: write(batch.dropDuplicates(LINE_KEY), batch_id))
+        lines.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -90,7 +90,7 @@ def ingest_staging(spark: SparkSession, landing: str, staging: str, checkpoint:
                    files_per_batch: int | None = None) -> DataFrame:
     """Ingest all files delivered so far into ``staging``; returns the staging lines."""
     _each_batch(delivered_lines(spark, landing, files_per_batch), checkpoint,
-                lambda batch, batch_id: _write_batch(batch, staging, batch_id))
+                lambda batch, batch_id: _write_batch(batch.dropDuplicates(LINE_KEY), staging, batch_id))
     return spark.read.parquet(staging).drop("batch_id")
 
 
@@ -120,7 +120,7 @@ def hourly_fraud_kpis(spark: SparkSession, landing: str, target: str, late_table
     timely = ~F.col("late")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        lines = _hourly_lines(batch)
+        lines = _hourly_lines(batch.dropDuplicates(LINE_KEY))
         _write_batch(lines.where("late").drop("__t", "late"), late_table, batch_id)
         sums = lines.groupBy("window_start").agg(
             F.count_if(timely).alias("lines"),
@@ -181,7 +181,7 @@ def category_totals(spark: SparkSession, landing: str, target: str, checkpoint:
         before = table.version() or 0
         if before > batch_id:
             return
-        totals = batch.groupBy("category").agg(*sums)
+        totals = batch.dropDuplicates(LINE_KEY).groupBy("category").agg(*sums)
         if before:
             totals = totals.unionByName(table.read("totals"))
         merged = group_texts(totals, ["category"], [], merge, merge)
@@ -199,6 +199,12 @@ ALERT_SCHEMA = (
 )
 
 
+def _first_flagged(lines: DataFrame) -> DataFrame:
+    """The first line flagged as fraud per transaction number.  Repeated lines don't change it, so none are looked for."""
+    flagged = lines.where((F.col("is_fraud") == 1) & F.col("trans_num").isNotNull())
+    return flagged.groupBy("trans_num").agg(F.min(F.struct(*VERSION_ORDER, "cc_num", "merchant", "amt")).alias("line"))
+
+
 def fraud_alerts(spark: SparkSession, landing: str, alerts: str, checkpoint: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """One alert per transaction number, when a line flagged as fraud first arrives.
@@ -209,8 +215,7 @@ def fraud_alerts(spark: SparkSession, landing: str, alerts: str, checkpoint: str
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.where((F.col("is_fraud") == 1) & F.col("trans_num").isNotNull())
-        first = flagged.groupBy("trans_num").agg(F.min(F.struct(*VERSION_ORDER, "cc_num", "merchant", "amt")).alias("line"))
+        first = _first_flagged(batch)
         earlier = _read_batches(spark, alerts, ALERT_SCHEMA).where(F.col("batch_id") < batch_id).select("trans_num")
         new = first.join(earlier, "trans_num", "left_anti").select(
             "trans_num", "line.cc_num", "line.merchant", "line.amt", F.col("line.arrived_at").alias("first_flagged_at")

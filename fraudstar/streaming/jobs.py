@@ -114,21 +114,30 @@ def _hourly_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _late_lines(lines: DataFrame) -> DataFrame:
+    """The late ones among ``_hourly_lines``, each once.  They are few, so only few whole lines are compared."""
+    return lines.where("late").drop("__t", "late").dropDuplicates(LINE_KEY)
+
+
+def _hourly_sums(lines: DataFrame) -> DataFrame:
+    """Sums per hour of ``_hourly_lines``, each line counted once."""
+    timely = ~F.col("late")
+    return lines.select(*LINE_KEY, "window_start", "late", "is_fraud", "amt").dropDuplicates(LINE_KEY).groupBy("window_start").agg(
+        F.count_if(timely).alias("lines"),
+        F.count_if(timely & (F.col("is_fraud") == 1)).alias("fraud_lines"),
+        money(F.sum(F.when(timely, F.col("amt")))).alias("revenue"),
+        F.count_if("late").alias("late_lines"),
+    )
+
+
 def hourly_fraud_kpis(spark: SparkSession, landing: str, target: str, late_table: str, checkpoint: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Hourly lines, fraud lines and revenue of timely lines, with late lines counted apart."""
-    timely = ~F.col("late")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        lines = _hourly_lines(batch.dropDuplicates(LINE_KEY))
-        _write_batch(lines.where("late").drop("__t", "late"), late_table, batch_id)
-        sums = lines.groupBy("window_start").agg(
-            F.count_if(timely).alias("lines"),
-            F.count_if(timely & (F.col("is_fraud") == 1)).alias("fraud_lines"),
-            money(F.sum(F.when(timely, F.col("amt")))).alias("revenue"),
-            F.count_if("late").alias("late_lines"),
-        )
-        _write_batch(sums, target, batch_id)
+        lines = _hourly_lines(batch)
+        _write_batch(_late_lines(lines), late_table, batch_id)
+        _write_batch(_hourly_sums(lines), target, batch_id)
 
     _each_batch(delivered_lines(spark, landing, files_per_batch), checkpoint, add)
     return _read_batches(spark, target, HOURLY_SCHEMA).groupBy(

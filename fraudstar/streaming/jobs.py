@@ -192,7 +192,7 @@ def category_totals(spark: SparkSession, landing: str, target: str, checkpoint:
             return
         totals = batch.dropDuplicates(LINE_KEY).groupBy("category").agg(*sums)
         if before:
-            totals = totals.unionByName(table.read("totals"))
+            totals = totals.unionByName(table.read("totals", before))
         merged = group_texts(totals, ["category"], [], merge, merge)
         table.commit({"totals": merged.select("category", "lines", money("revenue").alias("revenue"), "fraud_lines",
                                               money("fraud_loss").alias("fraud_loss"))})

@@ -12,14 +12,17 @@ The trained pipeline is saved with its test metrics next to it; scoring loads it
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudstar.functions.calendar import parse_ymd
+from fraudstar.functions.calendar import parse_trans_time, parse_ymd
 from fraudstar.functions.geo import haversine_km
 from fraudstar.functions.text import text_key
 from fraudstar.plans.risk import current_lines, with_card_window
@@ -34,14 +37,25 @@ NUMERIC_FEATURES = [
 ]
 
 
+def _line_features() -> list[Column]:
+    """Features of a line by itself.  They are numbers but for the category, and take less room than what they come from."""
+    age = F.floor(F.datediff(F.to_date(parse_trans_time("trans_datetime")), parse_ymd("dob")) / 365.25)
+    distance = haversine_km(F.col("lat"), F.col("lng"), F.col("merch_lat"), F.col("merch_lng"))
+    return [
+        F.coalesce(age, F.lit(-1)).cast("double").alias("age"),
+        F.coalesce((F.upper(F.trim("gender")) == "M").cast("double"), F.lit(0.5)).alias("is_male"),
+        F.coalesce(F.col("city_pop").cast("double"), F.lit(-1.0)).alias("city_pop"),
+        F.coalesce(distance, F.lit(-1.0)).alias("distance_km"),
+        F.coalesce(F.lower(F.trim(text_key("category").cast("string"))), F.lit("unknown")).alias("category"),
+    ]
+
+
 def feature_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per current transaction: trans_num, txn_time, label and raw features."""
-    extra = ["category", "gender", "dob", "city_pop", "lat", "lng", "merch_lat", "merch_lng"]
-    counted = with_card_window(current_lines(spark, root, extra))
+    counted = with_card_window(current_lines(spark, root, _line_features()))
     amount = F.coalesce(F.col("amt").cast("double"), F.lit(0.0))
     prior_n = (F.col("__n") - 1).cast("double")
     prior_amt = F.coalesce(F.col("__amt").cast("double") - amount, F.lit(0.0))
-    birth = parse_ymd("dob")
     return counted.select(
         "trans_num",
         "txn_time",
@@ -50,15 +64,11 @@ def feature_lines(spark: SparkSession, root: str) -> DataFrame:
         F.hour("txn_time").cast("double").alias("hour"),
         (F.hour("txn_time") >= 22).cast("double").alias("is_night"),
         F.dayofweek("txn_time").cast("double").alias("weekday"),
-        F.coalesce(F.floor(F.datediff(F.to_date("txn_time"), birth) / 365.25), F.lit(-1)).cast("double").alias("age"),
-        F.coalesce((F.upper(F.trim("gender")) == "M").cast("double"), F.lit(0.5)).alias("is_male"),
-        F.coalesce(F.col("city_pop").cast("double"), F.lit(-1.0)).alias("city_pop"),
-        F.coalesce(haversine_km(F.col("lat"), F.col("lng"), F.col("merch_lat"), F.col("merch_lng")), F.lit(-1.0))
-        .alias("distance_km"),
+        "age", "is_male", "city_pop", "distance_km",
         prior_n.alias("prior_24h_count"),
         prior_amt.alias("prior_24h_amount"),
         (amount / (prior_amt / F.greatest(prior_n, F.lit(1.0)) + 1.0)).alias("amount_vs_prior"),
-        F.coalesce(F.lower(F.trim(text_key("category").cast("string"))), F.lit("unknown")).alias("category"),
+        "category",
     )
 
 
@@ -74,14 +84,27 @@ def _split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.where(F.col("txn_time") < cut), lines.where(F.col("txn_time") >= cut)
 
 
+TREES = 120
+
+# The forest grows in this many parts, one after the other.  While trees grow, Spark keeps every training line with one
+# number per tree, which for all trees at once takes several times the room of the line.
+PARTS = 8
+
+
 def classifier() -> Pipeline:
+    """A random forest of ``TREES`` trees in ``PARTS`` parts, whose votes ``_scores`` adds up."""
+    parts = [
+        RandomForestClassifier(
+            labelCol="label", featuresCol="features", numTrees=TREES // PARTS, maxDepth=8, seed=42 + part,
+            subsamplingRate=0.8, featureSubsetStrategy="sqrt", maxBins=64,
+            rawPredictionCol=f"votes_{part}", probabilityCol=f"probability_{part}", predictionCol=f"prediction_{part}",
+        )
+        for part in range(PARTS)
+    ]
     return Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="category_idx", handleInvalid="keep"),
         VectorAssembler(inputCols=[*NUMERIC_FEATURES, "category_idx"], outputCol="features"),
-        RandomForestClassifier(
-            labelCol="label", featuresCol="features", numTrees=120, maxDepth=8, seed=42,
-            subsamplingRate=0.8, featureSubsetStrategy="sqrt", maxBins=64,
-        ),
+        *parts,
     ])
 
 
@@ -119,9 +142,10 @@ def auc(scored: DataFrame) -> float | None:
 
 
 def _scores(model: PipelineModel, lines: DataFrame) -> DataFrame:
-    return model.transform(lines).select(
-        "trans_num", "label", vector_to_array("probability")[1].alias("score")
-    )
+    """The share of all trees' votes for fraud, per line."""
+    votes = [vector_to_array(s.getRawPredictionCol()) for s in model.stages if isinstance(s, RandomForestClassificationModel)]
+    genuine, fraud = (functools.reduce(operator.add, (v[i] for v in votes)) for i in (0, 1))
+    return model.transform(lines).select("trans_num", "label", (fraud / (genuine + fraud)).alias("score"))
 
 
 def train(spark: SparkSession, lines: DataFrame, model_path: str) -> DataFrame:

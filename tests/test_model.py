@@ -19,7 +19,7 @@ def test_auc_counts_ties_half_against_brute_force(spark):
     assert abs(model.auc(df) - wins / (len(pos) * len(neg))) < 1e-12
 
 
-def test_the_forest_grows_in_parts_of_few_trees():
+def test_the_forest_grows_in_parts_of_few_trees(spark):
     trees = [s.getNumTrees() for s in model.classifier().getStages() if isinstance(s, RandomForestClassifier)]
     assert sum(trees) == 120 and max(trees) <= 15
 
